@@ -138,6 +138,8 @@ def runs_with_means(history: DataFrame, previous: str = "calendar", single_run:
 
 
 def _log_status(stage: str, status: DataFrame) -> None:
+    if not log.isEnabledFor(logging.INFO):
+        return
     counts = {r["status"]: r["n"] for r in status.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     log.info("%s stage: %s", stage, counts)
 
@@ -192,14 +194,16 @@ def enrich_stage(
     single_run: str = "average",
     done: DataFrame | None = None,
     averages: DataFrame | None = None,
+    versions: list[tuple[str, bool]] | None = None,
 ) -> StageResult:
     """Enrich the selected runs' means with the snapshot in force and write them.
 
     ``averages`` may supply stored means (``run_time, esmun, avg_tmax,
-    avg_tmin``); otherwise they are computed from ``history``.
+    avg_tmin``); otherwise they are computed from ``history``.  ``versions``
+    may supply the snapshot version list already collected from ``files``.
     """
     output = output or work_folder(spark, "current")
-    versions = collect_versions(files)
+    versions = versions if versions is not None else collect_versions(files)
     hist = select.window_input(history, 2, previous)
     existing = _existing(spark, output, done)
 

@@ -131,7 +131,12 @@ def discover_fields(records: DataFrame, column: str = "rec", always: list[str] |
     Only the distinct names reach the driver: the schema of the feed.
     """
     names = {r[0] for r in records.select(F.explode(F.map_keys(column))).distinct().collect()}
-    names |= set(always or [])
+    return order_fields(names | set(always or []))
+
+
+def order_fields(names: set[str] | list[str]) -> list[str]:
+    """Feed fields first in feed order, then any other fields by name."""
+    names = set(names)
     known = [f for f in FEED_FIELDS if f in names]
     return known + sorted(names - set(known))
 
