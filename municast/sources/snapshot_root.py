@@ -60,12 +60,18 @@ def list_snapshot_root(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_snapshot_csvs(spark: SparkSession, root: str, folders: list[str], file_name: str = "data.csv") -> DataFrame:
-    """The data lines of ``<root>/<folder>/<file_name>`` for each folder, as text."""
-    paths = [f"{root.rstrip('/')}/{f}/{file_name}" for f in folders]
-    if not paths:
-        return spark.createDataFrame([], "folder string, file_name string, Cve_Ent string, Cve_Mun string, Value string")
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(paths)
-    cols = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in SNAPSHOT_COLUMNS]
-    origin = F.col("_metadata.file_path")
-    folder = F.element_at(F.split(origin, "/"), -2)
-    return raw.select(folder.alias("folder"), F.lit(file_name).alias("file_name"), *cols)
+    """The data lines of ``<root>/<folder>/<file_name>`` for each folder, as text.
+
+    Each file is read with its own header and the results are unioned by
+    column name: one multi-file CSV read would bind every file's columns by
+    the first file's header positions.
+    """
+    empty = spark.createDataFrame([], "folder string, file_name string, Cve_Ent string, Cve_Mun string, Value string")
+    out = empty
+    for folder in folders:
+        raw = spark.read.option("header", "true").option("inferSchema", "false").csv(
+            f"{root.rstrip('/')}/{folder}/{file_name}"
+        )
+        cols = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in SNAPSHOT_COLUMNS]
+        out = out.unionByName(raw.select(F.lit(folder).alias("folder"), F.lit(file_name).alias("file_name"), *cols))
+    return out
