@@ -31,19 +31,23 @@ def snapshot_per_run(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
     ``keyed``: ``snapshot_date, esmun, Value``; ``chosen``: ``run_time,
     snapshot_date`` with one row per run.  Result: ``run_time, esmun, Value``.
     """
-    used = keyed.join(F.broadcast(chosen.select("snapshot_date").distinct()), "snapshot_date", "left_semi")
-    spread = used.repartition(_partitions(keyed), "snapshot_date", "esmun")
+    spread = keyed.repartition(_partitions(keyed), "snapshot_date", "esmun")
     return spread.join(F.broadcast(chosen), "snapshot_date").select("run_time", "esmun", "Value")
 
 
-def enrich_with_origin(averages: DataFrame, chosen: DataFrame, keyed: DataFrame) -> DataFrame:
+def enrich_with_origin(
+    averages: DataFrame, chosen: DataFrame, keyed: DataFrame, mean_runs: DataFrame | None = None
+) -> DataFrame:
     """The enriched rows plus ``from_snapshot`` and ``from_means`` origin flags.
 
     ``averages``: ``run_time, esmun, avg_tmax, avg_tmin`` (keys may repeat or be
     null); ``chosen``: ``run_time, snapshot_date`` (null date: no version).
-    Only runs present in both produce rows.
+    Only runs present in both produce rows.  ``mean_runs`` lists the runs
+    that have means when the caller knows it more cheaply than by
+    aggregating ``averages`` (see ``runs_with_means``).
     """
-    mean_runs = averages.select("run_time").distinct()
+    if mean_runs is None:
+        mean_runs = averages.select("run_time").distinct()
     runs = chosen.where(F.col("snapshot_date").isNotNull()).join(F.broadcast(mean_runs), "run_time", "left_semi")
     snap = snapshot_per_run(keyed, runs).select(
         F.col("run_time").alias("s_run"), F.col("esmun").alias("s_key"), "Value", F.lit(True).alias("from_snapshot")
@@ -69,6 +73,8 @@ def enrich_with_origin(averages: DataFrame, chosen: DataFrame, keyed: DataFrame)
     )
 
 
-def enrich(averages: DataFrame, chosen: DataFrame, keyed: DataFrame) -> DataFrame:
+def enrich(
+    averages: DataFrame, chosen: DataFrame, keyed: DataFrame, mean_runs: DataFrame | None = None
+) -> DataFrame:
     """``run_time, esmun, Value, avg_tmax, avg_tmin`` for runs with means and a version."""
-    return enrich_with_origin(averages, chosen, keyed).select(*ENRICHED_COLUMNS)
+    return enrich_with_origin(averages, chosen, keyed, mean_runs).select(*ENRICHED_COLUMNS)

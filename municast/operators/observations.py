@@ -26,13 +26,24 @@ def clean_observations(history: DataFrame, on_invalid: str = "error") -> DataFra
     )
 
 
-def run_list(history: DataFrame) -> DataFrame:
-    """Distinct ``run_time`` values of the history, rows with null keys included.
-
-    Its size is bounded by the hours of the history's span, so it is safe to
-    broadcast.
+def run_flags(history: DataFrame) -> DataFrame:
+    """One row per run of the history: ``run_time, has_keys`` (whether any of
+    its rows has a non-null key).
+
+    Every run-level question (which runs exist, which can have means) is
+    answered from this one small aggregate, so plans that ask several of
+    them share a single exchange.  Its size is bounded by the hours of the
+    history's span, so it is safe to broadcast.
     """
-    return history.select(F.col("run_time").cast("int").alias("run_time")).distinct()
+    has_key = F.col("ides").isNotNull() & F.col("idmun").isNotNull()
+    return history.groupBy(F.col("run_time").cast("int").alias("run_time")).agg(
+        F.max(has_key).alias("has_keys")
+    )
+
+
+def run_list(history: DataFrame) -> DataFrame:
+    """Distinct ``run_time`` values of the history, rows with null keys included."""
+    return run_flags(history).select("run_time")
 
 
 def hourly_sums(clean: DataFrame) -> DataFrame:

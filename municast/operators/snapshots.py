@@ -102,15 +102,22 @@ def choose_versions(runs: DataFrame, versions: list[tuple[str, bool]], floor: st
     return runs.select("run_time", chosen_version("run_time", versions, floor).alias("snapshot_date"))
 
 
-def keyed_snapshot_values(files: DataFrame, rows: DataFrame) -> DataFrame:
+def keyed_snapshot_values(
+    files: DataFrame, rows: DataFrame, versions: list[tuple[str, bool]] | None = None
+) -> DataFrame:
     """Every version's ``data.csv`` lines as ``snapshot_date, esmun, Value``.
 
     Ids and values parse as base-10 integers after trimming (padding dropped,
     blank is null); the key is null when either id is null.  Repeated keys
-    stay repeated.
+    stay repeated.  ``versions`` may supply the collected version list, which
+    turns the version check into a plain filter.
     """
-    versions = snapshot_versions(files).select(F.col("snapshot_date").alias("folder"))
-    data = rows.where(F.col("file_name") == DATA_FILE).join(F.broadcast(versions), "folder", "left_semi")
+    data = rows.where(F.col("file_name") == DATA_FILE)
+    if versions is not None:
+        data = data.where(F.col("folder").isin([v for v, _ in versions]))
+    else:
+        names = snapshot_versions(files).select(F.col("snapshot_date").alias("folder"))
+        data = data.join(F.broadcast(names), "folder", "left_semi")
     ent, mun = parse_integer("Cve_Ent"), parse_integer("Cve_Mun")
     return data.select(
         F.col("folder").alias("snapshot_date"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from municast.functions.hours import next_run, previous_run
-from municast.operators.observations import clean_observations, hourly_sums, mean_of, run_list
+from municast.operators.observations import clean_observations, hourly_sums, mean_of, run_flags, run_list
 
 MEANS_COLUMNS = ["run_time", "esmun", "avg_tmax", "avg_tmin"]
 
@@ -127,3 +127,25 @@ def means_with_options(
     alone = flagged.where(~F.col("has_previous")).select("run_time")
     averaged = two_hour_means(history, previous, runs=paired)
     return averaged.unionByName(passthrough_rows(history, alone))
+
+
+def runs_with_means(history: DataFrame, previous: str = "calendar", single_run: str = "average") -> DataFrame:
+    """Runs whose two-hour means have at least one row.
+
+    A run has means when it or its previous run holds a row with a key, or,
+    with ``single_run="passthrough"``, when it has no previous run at all
+    (its records pass through).  Computed from run-level flags only.
+    """
+    flags = run_flags(history)
+    before = flags.select(
+        F.col("run_time").alias("previous_run"),
+        F.lit(True).alias("stored_before"),
+        F.col("has_keys").alias("keyed_before"),
+    )
+    joined = flags.withColumn("previous_run", previous_run("run_time", previous)).join(
+        F.broadcast(before), "previous_run", "left"
+    )
+    has = F.col("has_keys") | F.coalesce(F.col("keyed_before"), F.lit(False))
+    if single_run == "passthrough":
+        has = has | F.col("stored_before").isNull()
+    return joined.where(has).select("run_time")

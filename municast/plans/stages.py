@@ -23,7 +23,7 @@ from municast.operators.enrich import ENRICHED_COLUMNS, enrich
 from municast.operators.observations import run_list
 from municast.operators.sinks import existing_partitions, read_output, write_partitions
 from municast.operators.snapshots import DEFAULT_FLOOR, choose_versions, collect_versions, keyed_snapshot_values
-from municast.operators.windows import MEANS_COLUMNS, means_with_options
+from municast.operators.windows import MEANS_COLUMNS, means_with_options, runs_with_means
 from municast.session import work_folder
 
 log = logging.getLogger(__name__)
@@ -111,32 +111,6 @@ def _flag(df: DataFrame, marks: DataFrame | None, name: str) -> DataFrame:
     return df.join(F.broadcast(m), "run_time", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
-def runs_with_means(history: DataFrame, previous: str = "calendar", single_run: str = "average") -> DataFrame:
-    """Runs whose two-hour means have at least one row.
-
-    A run has means when it or its previous run holds a row with a key, or,
-    with ``single_run="passthrough"``, when it has no previous run at all
-    (its records pass through).  Computed from run-level flags only.
-    """
-    runs = run_list(history)
-    keyed = (
-        history.where(F.col("ides").isNotNull() & F.col("idmun").isNotNull())
-        .select(F.col("run_time").cast("int").alias("run_time"))
-        .distinct()
-    )
-    flagged = runs.withColumn("previous_run", previous_run("run_time", previous))
-    flagged = _flag(flagged, keyed, "keyed_now")
-    prev_keyed = keyed.select(F.col("run_time").alias("previous_run"), F.lit(True).alias("keyed_before"))
-    prev_any = runs.select(F.col("run_time").alias("previous_run"), F.lit(True).alias("stored_before"))
-    flagged = flagged.join(F.broadcast(prev_keyed), "previous_run", "left").join(
-        F.broadcast(prev_any), "previous_run", "left"
-    )
-    has = F.col("keyed_now") | F.coalesce(F.col("keyed_before"), F.lit(False))
-    if single_run == "passthrough":
-        has = has | F.col("stored_before").isNull()
-    return flagged.where(has).select("run_time")
-
-
 def _log_status(stage: str, status: DataFrame) -> None:
     if not log.isEnabledFor(logging.INFO):
         return
@@ -228,7 +202,7 @@ def enrich_stage(
     )
     todo = status.where(F.col("status") == "written").select("run_time")
     todo_chosen = chosen.join(F.broadcast(todo), "run_time", "left_semi")
-    enriched = enrich(means, todo_chosen, keyed_snapshot_values(files, snapshot_rows))
+    enriched = enrich(means, todo_chosen, keyed_snapshot_values(files, snapshot_rows, versions), mean_runs)
     write_partitions(enriched.select(*ENRICHED_COLUMNS), output, ["run_time"])
     _log_status("enrich", status)
     rows = read_output(spark, output, ENRICHED_SCHEMA)

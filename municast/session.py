@@ -14,6 +14,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Count each file as 1 MB of work when packing input splits: small hourly
+    # files share tasks, and a few mid-sized files still split by row group.
+    "spark.sql.files.openCostInBytes": str(1024 * 1024),
+    # List up to a thousand partition folders on the driver instead of
+    # launching a listing job per read of a run-partitioned output.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 

@@ -62,7 +62,7 @@ class HourlyChain:
             chosen = choose_versions(
                 run_list(history).join(F.broadcast(runs), "run_time", "left_semi"), self.versions, self.floor
             )
-            keyed = keyed_snapshot_values(self.files, self.snapshot_rows)
+            keyed = keyed_snapshot_values(self.files, self.snapshot_rows, self.versions)
             replace_partitions(enrich(means, chosen, keyed).select(*ENRICHED_COLUMNS), self.current)
         finally:
             means.unpersist()
