@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from municast.operators.observations import clean_observations, hourly_key_means
 from municast.operators.windows import MEANS_COLUMNS, means_with_options, trailing_means, two_hour_means
-from municast.plans import reference_sql as q
+from municast.plans import duck_sql as q
 from municast.plans.common import history_table
 from municast.plans.stages import average_stage
 
@@ -92,18 +92,19 @@ def average_passthrough_single_run(spark: SparkSession, folder: str) -> DataFram
 PASSTHROUGH_SINGLE_RUN_MEANS_SQL = _single_run_sql("calendar")
 
 
-def reference_mode_means(spark: SparkSession, folder: str) -> DataFrame:
+def compat_mode_means(spark: SparkSession, folder: str) -> DataFrame:
     """Means with integer previous runs and unaggregated single runs."""
     return means_with_options(history_table(spark, folder), "integer", "passthrough")
 
 
-def average_reference_mode(spark: SparkSession, folder: str) -> DataFrame:
-    """Reference-mode means, written once per run and read back."""
+def average_compat_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Compat-mode means (integer previous run, unaggregated single runs),
+    written once per run and read back."""
     result = average_stage(spark, history_table(spark, folder), previous="integer", single_run="passthrough")
     return result.rows
 
 
-REFERENCE_MODE_MEANS_SQL = _single_run_sql("integer")
+COMPAT_MODE_MEANS_SQL = _single_run_sql("integer")
 
 
 def average_n_hour_window(spark: SparkSession, folder: str, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:

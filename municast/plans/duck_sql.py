@@ -1,7 +1,7 @@
-"""Building blocks of the DuckDB reference SQL that the tests run against
+"""Building blocks of the DuckDB SQL that the tests run against
 the same tables, registered as views under their table names.
 
-Each query module states its own reference SQL as a top-level constant built
+Each query module states its expected result as a top-level SQL constant built
 from these fragments; the tests compare the Spark result with it.
 """
 

@@ -12,7 +12,7 @@ from municast.operators.availability import hour_span, run_availability
 from municast.operators.observations import run_list
 from municast.operators.windows import runs_with_means
 from municast.operators.snapshots import DEFAULT_FLOOR, choose_versions, collect_versions
-from municast.plans import reference_sql as q
+from municast.plans import duck_sql as q
 from municast.plans.common import history_table, output_listing, snapshot_tables
 from municast.sources.history import text_or_null
 

@@ -75,7 +75,7 @@ def test_default_means_exact(history):
     }
 
 
-def test_reference_options(history):
+def test_compat_options(history):
     got = sorted(_rows(means_with_options(history, previous="integer", single_run="passthrough")), key=repr)
     want = sorted(
         [

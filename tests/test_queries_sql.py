@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the rows DuckDB computes from the
+"""Every job with a DuckDB SQL statement returns the rows DuckDB computes from the
 same tables, at the smallest scale and on the table copy with dirty rows."""
 
 import os
@@ -20,7 +20,7 @@ CASES = [
     (A.average_two_hour_means, A.TWO_HOUR_MEANS_SQL),
     (A.average_integer_previous, A.INTEGER_PREVIOUS_MEANS_SQL),
     (A.average_passthrough_single_run, A.PASSTHROUGH_SINGLE_RUN_MEANS_SQL),
-    (A.average_reference_mode, A.REFERENCE_MODE_MEANS_SQL),
+    (A.average_compat_mode, A.COMPAT_MODE_MEANS_SQL),
     (A.average_n_hour_window, A.N_HOUR_MEANS_SQL),
     (A.latest_per_municipality, A.LATEST_PER_MUNICIPALITY_SQL),
     (E.snapshot_catalog_query, E.SNAPSHOT_CATALOG_SQL),
@@ -28,7 +28,7 @@ CASES = [
     (E.snapshot_quality_report, E.SNAPSHOT_QUALITY_SQL),
     (E.asof_snapshot_choice, E.ASOF_SNAPSHOT_CHOICE_SQL),
     (E.enrich_with_asof_snapshot, E.ENRICHED_SQL),
-    (E.enrich_reference_mode, E.REFERENCE_MODE_ENRICHED_SQL),
+    (E.enrich_compat_mode, E.COMPAT_MODE_ENRICHED_SQL),
     (E.enrich_with_floor, E.FLOOR_ENRICHED_SQL),
     (E.enrichment_match_summary, E.ENRICHMENT_MATCH_SUMMARY_SQL),
     (E.latest_enriched_run, E.LATEST_ENRICHED_RUN_SQL),
@@ -65,7 +65,7 @@ def _folder(scale: str) -> str:
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_duckdb_sql(spark, scale, job, sql):
     folder = _folder(scale)
     assert_same(job(spark, folder), duck(folder), sql)
 
