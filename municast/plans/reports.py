@@ -132,12 +132,16 @@ def approx_distinct_keys_per_run(spark: SparkSession, folder: str, rsd: float =
 def duplicate_records_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and run: rows, distinct rows (all columns) and repeats.
 
-    Rows are grouped on every column at once (nulls equal), so a distinct
-    count needs one aggregation; the second merges per feed-run.
+    Each row is reduced to a SHA-256 digest of a canonical JSON encoding of
+    all its columns (nulls written out, text exact), so the aggregation
+    shuffles 32 bytes per row instead of whole records with their long
+    free-text fields.  Equal digests mean equal rows short of a SHA-256
+    collision.
     """
     h = history_table(spark, folder)
-    cols = [F.col(c) for c in h.columns]
-    per_row = h.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    encoded = F.to_json(F.struct(*[F.col(c) for c in h.columns]), {"ignoreNullFields": "false"})
+    digests = h.select("feed_id", "run_time", F.sha2(encoded, 256).alias("digest"))
+    per_row = digests.groupBy("feed_id", "run_time", "digest").agg(F.count(F.lit(1)).alias("n"))
     out = per_row.groupBy("feed_id", "run_time").agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
     )

@@ -1,11 +1,16 @@
-"""Fetching feed URLs in parallel as a Spark data source.
+"""Fetching feed URLs in parallel.
 
-``spark.read.format("feed_fetch")`` takes a list of URLs (``urls`` option,
-newline-separated) and returns one landed-payload row per URL:
-``url, http_status, body, fetched_at, error``.  Each URL is its own input
-partition, so fetches run in parallel across executors.  TLS certificates
-are verified and every request has a timeout; a failure becomes a row with
-an error instead of failing the job.
+Two entry points return one landed-payload row per URL:
+``url, http_status, body, fetched_at, error``.
+
+* :func:`fetch_url_table` fetches the URLs of a DataFrame with
+  ``mapInPandas``; the URL table stays distributed, so it scales with the
+  number of feeds.
+* ``spark.read.format("feed_fetch")`` (:func:`fetch_urls`) is a Python data
+  source for a short list given as an option, one input partition per URL.
+
+TLS certificates are verified and every request has a timeout; a failure
+becomes a row with an error instead of failing the job.
 
 Every action on a data source fetches again, and a live feed may change, so
 callers materialise the result once (write it to the landing zone) and work
@@ -20,6 +25,7 @@ import urllib.error
 import urllib.request
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +84,25 @@ class FeedFetchSource(DataSource):
         return FeedFetchReader(self.options)
 
 
+def _fetch_batches(batches, timeout: float):
+    for batch in batches:
+        fetched = [fetch(u, timeout) for u in batch["url"]]
+        yield pd.DataFrame(fetched, columns=["url", "http_status", "body", "fetched_at", "error"]).astype(
+            {"http_status": "Int32"}
+        )
+
+
+def fetch_url_table(urls: DataFrame, timeout: float = DEFAULT_TIMEOUT_SECONDS, partitions: int | None = None) -> DataFrame:
+    """Fetch every ``url`` of a DataFrame; one row per URL.
+
+    The URLs are spread over ``partitions`` tasks (default: the shuffle
+    partition count) so fetches run in parallel.
+    """
+    n = partitions or int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = urls.select("url").repartition(n)
+    return spread.mapInPandas(lambda it: _fetch_batches(it, timeout), FETCH_SCHEMA)
+
+
 def fetch_urls(spark: SparkSession, urls: list[str], timeout: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
     """Fetch every URL in parallel; one row per URL."""
     spark.dataSource.register(FeedFetchSource)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_root, rows_of, same_rows
 from municast.plans import ingest as I
 from municast.plans.common import history_table, payload_table
-from municast.sources.feeds import fetch_urls
+from municast.sources.feeds import fetch_url_table, fetch_urls
 from municast.sources.migrate import migrate_bare_history
 from municast.sources.snapshot_root import list_snapshot_root, read_snapshot_csvs
 from municast.operators.snapshots import snapshot_catalog
@@ -96,6 +96,9 @@ def test_fetch_file_urls(spark, scratch_dir):
     assert len(rows) == 4
     assert gzip.decompress(rows[urls[0]].body) == b'[{"ides": "0", "idmun": "1"}]'
     assert rows[urls[3]].body is None and rows[urls[3]].error
+    table = spark.createDataFrame([(u,) for u in urls], "url string")
+    spread = {r.url: r for r in fetch_url_table(table, partitions=2).collect()}
+    assert {u: (r.http_status, r.body) for u, r in spread.items()} == {u: (r.http_status, r.body) for u, r in rows.items()}
 
 
 def test_migrate_bare_folders(spark, folder, scratch_dir):
