@@ -48,14 +48,25 @@ def new_partitions_only(df: DataFrame, existing: DataFrame | None, keys: list[st
     return df.join(F.broadcast(typed), keys, "left_anti")
 
 
-def write_partitions(df: DataFrame, root: str, keys: list[str]) -> None:
+def write_partitions(df: DataFrame, root: str, keys: list[str], bounded: bool = False) -> None:
     """Write ``df`` under ``root`` partitioned by ``keys``, replacing only the
-    partitions it holds.  Rows are rebalanced on the partition keys first, so
-    each partition gets few, full files and a hot partition is split by AQE.
+    partitions it holds.
+
+    By default rows are rebalanced on the keys first: each partition gets
+    few, full files and AQE splits a partition that is too large (raw
+    history, where one run can be huge).  ``bounded=True`` is for outputs
+    whose partitions are small by construction (one row per run and key):
+    rows are hash-partitioned on the keys into the shuffle partition count,
+    so each partition is written as one file and the files are spread over
+    all tasks instead of being coalesced into a few.
     """
+    if bounded:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        spread = df.repartition(n, *keys)
+    else:
+        spread = df.hint("rebalance", *keys)
     (
-        df.hint("rebalance", *keys)
-        .write.mode("overwrite")
+        spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .parquet(root)

@@ -146,7 +146,7 @@ def average_stage(
     )
     means = select.keep(means_with_options(hist, previous, single_run))
     fresh = means.join(F.broadcast(status.where(F.col("status") == "written").select("run_time")), "run_time", "left_semi")
-    write_partitions(fresh.select(*MEANS_COLUMNS), output, ["run_time"])
+    write_partitions(fresh.select(*MEANS_COLUMNS), output, ["run_time"], bounded=True)
     _log_status("average", status)
     written = status.where(F.col("status") == "written").select("run_time")
     rows = read_output(spark, output, MEANS_SCHEMA)
@@ -203,7 +203,7 @@ def enrich_stage(
     todo = status.where(F.col("status") == "written").select("run_time")
     todo_chosen = chosen.join(F.broadcast(todo), "run_time", "left_semi")
     enriched = enrich(means, todo_chosen, keyed_snapshot_values(files, snapshot_rows, versions), mean_runs)
-    write_partitions(enriched.select(*ENRICHED_COLUMNS), output, ["run_time"])
+    write_partitions(enriched.select(*ENRICHED_COLUMNS), output, ["run_time"], bounded=True)
     _log_status("enrich", status)
     rows = read_output(spark, output, ENRICHED_SCHEMA)
     if rows is None:
