@@ -133,3 +133,26 @@ def test_snapshot_root_folder(spark, scratch_dir):
     assert got == [("20220501", "01", "011", "110"), ("20220501", "1", "1", "100"), ("20220503", "1", "1", "300")]
     cat = {r.folder: (r.is_version, r.has_data, r.n_rows) for r in snapshot_catalog(listing, rows).collect()}
     assert cat == {"20220501": (True, True, 2), "20220503": (True, True, 1), "20220504": (True, True, 0), "notes": (False, False, 0)}
+
+
+def test_landed_files_read_as_payloads(spark, scratch_dir):
+    # Landed fetches made up for this test: one good, one truncated, one
+    # outside the folder layout.
+    from municast.sources.landing import read_landed_files
+    from municast.sources.payloads import gate_payloads
+
+    root = os.path.join(scratch_dir, "landing")
+    good = gzip.compress(json.dumps([{"ides": "1", "idmun": "2"}]).encode())
+    for rel, body in {
+        "feed-a/2022060100/a.json.gz": good,
+        "feed-a/2022060101/b.json.gz": good[:-5],
+        "stray/c.json.gz": good,
+    }.items():
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(body)
+    gated = gate_payloads(read_landed_files(spark, root)).collect()
+    assert sorted((r.feed_id, r.run_time, r.accepted, r.reason) for r in gated) == [
+        ("feed-a", 2022060100, True, None),
+        ("feed-a", 2022060101, False, "truncated_gzip"),
+    ]
