@@ -97,9 +97,35 @@ def chosen_version(run_time: Column | str, versions: list[tuple[str, bool]], flo
     ).otherwise(choice)
 
 
+# Up to this many versions the choice is an array expression in the plan;
+# beyond it, a join of distinct run dates with the versions.
+INLINE_VERSION_LIMIT = 1000
+
+
 def choose_versions(runs: DataFrame, versions: list[tuple[str, bool]], floor: str = DEFAULT_FLOOR) -> DataFrame:
-    """``run_time, snapshot_date`` for every run; the date is null when none qualifies."""
-    return runs.select("run_time", chosen_version("run_time", versions, floor).alias("snapshot_date"))
+    """``run_time, snapshot_date`` for every run; the date is null when none qualifies.
+
+    With a short version list the choice is evaluated per run from an array
+    literal.  A long list would make that expression huge, so instead the
+    distinct run dates (one per day of the span) are joined with the
+    broadcast versions and the greatest eligible version is kept per date.
+    """
+    if len(versions) <= INLINE_VERSION_LIMIT:
+        return runs.select("run_time", chosen_version("run_time", versions, floor).alias("snapshot_date"))
+    spark = runs.sparkSession
+    table = spark.createDataFrame(versions, "v string, has_data boolean")
+    days = runs.select(run_date_text("run_time").alias("day")).distinct()
+    eligible = days.join(
+        F.broadcast(table), (F.col("v") >= F.lit(floor)) & (F.col("v") <= F.col("day")), "left"
+    )
+    best = eligible.groupBy("day").agg(F.max_by(F.struct("v", "has_data"), "v").alias("c"))
+    choice = F.when(
+        F.col("c.v").isNotNull() & ~F.col("c.has_data"),
+        F.raise_error(F.concat(F.lit("snapshot folder lists no data.csv: "), F.col("c.v"))),
+    ).otherwise(F.col("c.v"))
+    per_day = best.select("day", choice.alias("snapshot_date"))
+    keyed = runs.select("run_time", run_date_text("run_time").alias("day"))
+    return keyed.join(per_day, "day", "left").select("run_time", "snapshot_date")
 
 
 def keyed_snapshot_values(
