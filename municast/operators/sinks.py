@@ -32,6 +32,33 @@ def read_output(spark: SparkSession, root: str, schema: StructType | str | None
         raise
 
 
+def existing_folders(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The subset of ``paths`` that exist, checked through the cluster's
+    Hadoop file system (works for any scheme Spark can read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        if p.getFileSystem(conf).exists(p):
+            found.append(path)
+    return found
+
+
+def read_partitions(
+    spark: SparkSession, root: str, key: str, values: list, schema: StructType | str | None = None
+) -> DataFrame | None:
+    """Read only the ``key=value`` folders of ``root`` for the given values,
+    without listing the rest of the output; ``None`` when none exists."""
+    paths = existing_folders(spark, [f"{root.rstrip('/')}/{key}={v}" for v in values])
+    if not paths:
+        return None
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths)
+
+
 def existing_partitions(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
     """Distinct partition values already written under ``root``."""
     df = read_output(spark, root)

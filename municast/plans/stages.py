@@ -96,8 +96,15 @@ class RunSelection:
         return history
 
 
-def _existing(spark: SparkSession, output: str, done: DataFrame | None) -> DataFrame | None:
+def _existing(
+    spark: SparkSession, output: str, done: DataFrame | None, select: RunSelection = RunSelection()
+) -> DataFrame | None:
+    """Runs already written to ``output`` (or listed in ``done``) among the
+    selected runs.  The selection filters the partition column, so only the
+    selected runs' folders are read."""
     found = existing_partitions(spark, output, ["run_time"])
+    if found is not None:
+        found = select.keep(found)
     if done is not None:
         done = done.select(F.col("run_time").cast("int"))
         found = done if found is None else found.select(F.col("run_time").cast("int")).unionByName(done)
@@ -134,7 +141,7 @@ def average_stage(
     """
     output = output or work_folder(spark, "averages")
     hist = select.window_input(history, 2, previous)
-    existing = _existing(spark, output, done)
+    existing = _existing(spark, output, done, select)
 
     targets = select.keep(run_list(history))
     status = _flag(targets, existing, "exists")
@@ -179,7 +186,7 @@ def enrich_stage(
     output = output or work_folder(spark, "current")
     versions = versions if versions is not None else collect_versions(files)
     hist = select.window_input(history, 2, previous)
-    existing = _existing(spark, output, done)
+    existing = _existing(spark, output, done, select)
 
     targets = select.keep(run_list(history))
     if averages is None:
