@@ -144,3 +144,18 @@ def test_resent_and_latency(spark, folder, brute):
     lat = I.feed_latency_report(spark, folder).collect()
     assert sum(r.n_payloads for r in lat) == len(payloads)
     assert sum(r.n_accepted for r in lat) == sum(1 for p in payloads if brute_gate(p[5], p[4])[0])
+
+
+def test_ingest_records_metrics_and_rejects(spark, folder, scratch_dir):
+    from municast.plans.common import history_table, payload_table
+
+    result = I.ingest_stage(spark, payload_table(spark, folder), history_table(spark, folder), output=os.path.join(scratch_dir, "h"))
+    recorded = sorted(tuple(r) for r in result.metrics.collect())
+    assert recorded == sorted(tuple(r) for r in I.ingest_load_metrics(spark, folder).collect())
+    rejected = spark.read.parquet(os.path.join(scratch_dir, "h", "_rejected"))
+    gate = I.payload_gate_report(spark, folder)
+    assert rejected.count() == gate.where("NOT accepted").count()
+    again = I.ingest_stage(spark, payload_table(spark, folder), history_table(spark, folder), output=os.path.join(scratch_dir, "h"))
+    assert again.rows.count() == 0
+    assert {r.status for r in again.status.collect()} <= {"exists", "rejected"}
+    assert spark.read.parquet(os.path.join(scratch_dir, "h", "_rejected")).count() == gate.where("NOT accepted").count()
