@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from municast.operators.observations import clean_observations, hourly_key_means
-from municast.operators.windows import MEANS_COLUMNS, means_with_options, trailing_means, two_hour_means
+from municast.operators.windows import means_with_options, trailing_means, two_hour_means
 from municast.plans import duck_sql as q
 from municast.plans.common import history_table
 from municast.plans.stages import average_stage
@@ -145,7 +145,3 @@ WITH clean AS ({q.CLEAN}), runs AS ({q.RUNS}), means AS ({q.pooled_means("calend
 SELECT esmun, run_time, avg_tmax, avg_tmin FROM means
 QUALIFY row_number() OVER (PARTITION BY esmun ORDER BY run_time DESC) = 1
 """
-
-__all__ = [
-    "MEANS_COLUMNS",
-]

@@ -21,7 +21,7 @@ from municast.operators.enrich import ENRICHED_COLUMNS, enrich
 from municast.operators.observations import run_list
 from municast.operators.snapshots import DEFAULT_FLOOR, choose_versions, keyed_snapshot_values
 from municast.operators.windows import MEANS_COLUMNS, two_hour_means
-from municast.operators.sinks import read_output
+from municast.operators.sinks import read_partitions
 from municast.sources.history import FEED_FIELDS
 from municast.streaming.averages import replace_partitions
 from municast.streaming.ingest import PayloadIngest
@@ -49,12 +49,13 @@ class HourlyChain:
         targets = sorted(set(hours) | {shift_run(h, 1) for h in hours})
         needed = sorted(set(targets) | {shift_run(t, -1) for t in targets})
         history = self.ingest.stored
-        written = read_output(spark, self.ingest.output)
+        if history is not None:
+            history = history.where(F.col("run_time").isin(needed))
+        written = read_partitions(spark, self.ingest.output, "run_time", needed)
         if written is not None:
             history = written if history is None else history.unionByName(written, allowMissingColumns=True)
         if history is None:
             return
-        history = history.where(F.col("run_time").isin(needed))
         runs = spark.createDataFrame([(t,) for t in targets], "run_time int")
         means = two_hour_means(history, runs=runs).select(*MEANS_COLUMNS).persist()
         try:

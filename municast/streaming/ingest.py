@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from municast.operators.ingest import ingest_rows, load_metrics, stored_feed_runs, take_first_payloads
-from municast.operators.sinks import existing_partitions, read_output, write_once, write_partitions
+from municast.operators.sinks import read_output, read_partitions, write_partitions
 from municast.sources.history import FEED_FIELDS
 from municast.sources.payloads import gate_payloads
 
@@ -52,13 +52,19 @@ class PayloadIngest:
     def metrics_root(self) -> str:
         return f"{self.output}/_metrics"
 
-    def known_feed_runs(self) -> DataFrame | None:
-        found = existing_partitions(self.spark, self.output, ["run_time", "feed_id"])
+    def known_feed_runs(self, hours: list[int]) -> DataFrame | None:
+        """Feed-runs of the batch's hours already stored or written.
+
+        Only those hours are read: a filter on the partition column of the
+        stored history and explicit folders of the output, so a batch never
+        scans the whole history.
+        """
+        found = read_partitions(self.spark, self.output, "run_time", hours)
         if found is not None:
-            found = found.select("feed_id", F.col("run_time").cast("int").alias("run_time"))
+            found = found.select("feed_id", F.col("run_time").cast("int").alias("run_time")).distinct()
         if self.stored is None:
             return found
-        base = stored_feed_runs(self.stored)
+        base = stored_feed_runs(self.stored.where(F.col("run_time").isin(hours)))
         return base if found is None else base.unionByName(found)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -68,12 +74,18 @@ class PayloadIngest:
             rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("batch_id").parquet(self.rejected_root)
-            taken = take_first_payloads(gated, self.known_feed_runs()).persist(StorageLevel.MEMORY_AND_DISK)
+            # The hours of one batch: a short list, bounded by the batch.
+            hours = sorted(r["run_time"] for r in gated.select("run_time").distinct().collect())
+            taken = take_first_payloads(gated, self.known_feed_runs(hours)).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 # Metrics go first and write-once per feed-run: a replay after a
                 # stop during the history write still finds every metric.
                 metrics = load_metrics(taken)
-                write_once(self.spark, metrics, self.metrics_root, ["run_time", "feed_id"])
+                recorded = read_partitions(self.spark, self.metrics_root, "run_time", hours)
+                if recorded is not None:
+                    recorded = recorded.select("feed_id", F.col("run_time").cast("int").alias("run_time"))
+                    metrics = metrics.join(recorded, ["feed_id", "run_time"], "left_anti")
+                write_partitions(metrics, self.metrics_root, ["run_time", "feed_id"])
                 write_partitions(ingest_rows(taken, list(self.fields)), self.output, ["run_time", "feed_id"])
             finally:
                 taken.unpersist()
