@@ -34,9 +34,13 @@ def read_output(spark: SparkSession, root: str, schema: StructType | str | None
 
 def existing_folders(spark: SparkSession, paths: list[str]) -> list[str]:
     """The subset of ``paths`` that exist, checked through the cluster's
-    Hadoop file system (works for any scheme Spark can read)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    Hadoop file system (works for any scheme Spark can read).  Sessions
+    without a JVM handle fall back to probing each path with the reader."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return [p for p in paths if read_output(spark, p) is not None]
     found = []
     for path in paths:
         p = jvm.org.apache.hadoop.fs.Path(path)
