@@ -66,6 +66,20 @@ def hourly_sums(clean: DataFrame) -> DataFrame:
     )
 
 
+def row_partials(clean: DataFrame) -> DataFrame:
+    """Each keyed row as its own partial state (``sum = value``, ``n = 0/1``),
+    in the same shape as :func:`hourly_sums`, for plans that aggregate raw
+    rows directly."""
+    return clean.where(F.col("esmun").isNotNull()).select(
+        "run_time",
+        "esmun",
+        F.col("tmax").alias("sum_tmax"),
+        F.col("tmax").isNotNull().cast("long").alias("n_tmax"),
+        F.col("tmin").alias("sum_tmin"),
+        F.col("tmin").isNotNull().cast("long").alias("n_tmin"),
+    )
+
+
 def mean_of(sum_col: str, n_col: str) -> F.Column:
     """Mean from a sum and a count of non-null values; null when the count is 0."""
     return F.when(F.col(n_col) > 0, F.col(sum_col) / F.col(n_col)).cast("double")

@@ -5,15 +5,17 @@ hour before ``t`` and averages per key.  It is a sliding window of two hours
 that advances hourly; it pools rows (it is not a mean of hourly means) and it
 emits keys seen only in the earlier hour.  ``lag`` or a range frame over
 hourly rows cannot express that last point, so the window is computed by
-sending each hour's partial sums to every run whose window covers it:
+sending each row's partial state to every run whose window covers it:
 
-    history -> hourly sums per (run, key)     partial + final aggregate
-            -> copy to the N runs covering it  generate, no shuffle
-            -> merge per (run, key)            partial + final aggregate
-            -> keep runs that exist            broadcast semi-join
+    history -> copy each row to the N runs covering it   generate, no shuffle
+            -> sums and counts per (run, key)              partial + final aggregate
+            -> keep runs that exist                        broadcast semi-join
 
-Both aggregates combine map-side, so skewed keys stay cheap, and the only
-data crossing the network is per (run, key) partial state.
+The aggregate combines map-side, so a key holding a large share of the rows
+costs one partial row per task, and the only data crossing the network is
+per (run, key) partial state.  For windows longer than two hours the rows
+are first summed per hour (one more aggregation), so the copies are of
+hourly sums rather than N times the raw rows.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from municast.functions.hours import next_run, previous_run
-from municast.operators.observations import clean_observations, hourly_sums, mean_of, run_flags, run_list
+from municast.operators.observations import clean_observations, hourly_sums, mean_of, row_partials, run_flags, run_list
 
 MEANS_COLUMNS = ["run_time", "esmun", "avg_tmax", "avg_tmin"]
 
@@ -33,9 +35,10 @@ def window_means(
     hours: int = 2,
     previous: str = "calendar",
 ) -> DataFrame:
-    """Trailing ``hours``-hour means from hourly sums, for the runs in ``runs``.
+    """Trailing ``hours``-hour means from partial sums, for the runs in ``runs``.
 
-    ``sums`` has ``run_time, esmun, sum_tmax, n_tmax, sum_tmin, n_tmin``;
+    ``sums`` has ``run_time, esmun, sum_tmax, n_tmax, sum_tmin, n_tmin``
+    (hourly sums, or one row per record);
     ``runs`` has ``run_time`` and names the runs to produce.
     """
     if int(hours) < 1:
@@ -77,7 +80,8 @@ def trailing_means(
     clean = clean_observations(history)
     all_runs = run_list(history)
     targets = all_runs if runs is None else all_runs.join(F.broadcast(runs.select("run_time")), "run_time", "left_semi")
-    return window_means(hourly_sums(clean), targets, hours, previous)
+    partials = row_partials(clean) if hours <= 2 else hourly_sums(clean)
+    return window_means(partials, targets, hours, previous)
 
 
 def two_hour_means(history: DataFrame, previous: str = "calendar", runs: DataFrame | None = None) -> DataFrame:
