@@ -159,3 +159,13 @@ def test_ingest_records_metrics_and_rejects(spark, folder, scratch_dir):
     assert again.rows.count() == 0
     assert {r.status for r in again.status.collect()} <= {"exists", "rejected"}
     assert spark.read.parquet(os.path.join(scratch_dir, "h", "_rejected")).count() == gate.where("NOT accepted").count()
+
+
+def test_one_run_ingest_is_that_hour_of_the_full_ingest(spark, folder):
+    from conftest import rows_of
+
+    full = I.ingest_landed_payloads(spark, folder)
+    for run in [2022060408, 2022060409, 2022060504]:
+        one = I.ingest_one_run(spark, folder, run)
+        assert one.columns == full.columns
+        assert rows_of(one) == rows_of(full.where(F.col("run_time") == run))
