@@ -14,6 +14,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Payload bodies can be megabytes each: small Arrow batches bound the
+    # memory a Python worker holds while it decompresses them.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     # Count each file as 1 MB of work when packing input splits: small hourly
     # files share tasks, and a few mid-sized files still split by row group.
     "spark.sql.files.openCostInBytes": str(1024 * 1024),
