@@ -14,22 +14,44 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 
-def read_output(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame | None:
-    """Read an output folder, or ``None`` when it does not exist yet."""
+def _with_text_keys(spark: SparkSession, reader_paths: list[str], base: str, df: DataFrame, text_keys: list[str]) -> DataFrame:
+    """Re-read with ``text_keys`` declared as strings, so partition values
+    such as ``007`` keep their text instead of being inferred as numbers."""
+    keys = [k for k in text_keys if k in df.columns]
+    if not keys:
+        return df
+    fields = [T.StructField(f.name, T.StringType() if f.name in keys else f.dataType) for f in df.schema.fields]
+    return spark.read.option("basePath", base).schema(T.StructType(fields)).parquet(*reader_paths)
+
+
+def read_output(
+    spark: SparkSession,
+    root: str,
+    schema: StructType | str | None = None,
+    text_keys: list[str] | None = None,
+) -> DataFrame | None:
+    """Read an output folder, or ``None`` when it does not exist yet.
+
+    ``text_keys`` names partition columns to read as text (ids that look
+    like numbers); ``schema`` fixes every column's type instead.
+    """
     reader = spark.read.option("basePath", root)
     if schema is not None:
         reader = reader.schema(schema)
     try:
         df = reader.parquet(root)
         df.schema  # forces the listing, so a missing folder fails here
-        return df
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+    if schema is None and text_keys:
+        df = _with_text_keys(spark, [root], root, df, text_keys)
+    return df
 
 
 def existing_folders(spark: SparkSession, paths: list[str]) -> list[str]:
@@ -50,7 +72,12 @@ def existing_folders(spark: SparkSession, paths: list[str]) -> list[str]:
 
 
 def read_partitions(
-    spark: SparkSession, root: str, key: str, values: list, schema: StructType | str | None = None
+    spark: SparkSession,
+    root: str,
+    key: str,
+    values: list,
+    schema: StructType | str | None = None,
+    text_keys: list[str] | None = None,
 ) -> DataFrame | None:
     """Read only the ``key=value`` folders of ``root`` for the given values,
     without listing the rest of the output; ``None`` when none exists."""
@@ -60,12 +87,16 @@ def read_partitions(
     reader = spark.read.option("basePath", root)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(*paths)
+    df = reader.parquet(*paths)
+    if schema is None and text_keys:
+        df = _with_text_keys(spark, paths, root, df, text_keys)
+    return df
 
 
 def existing_partitions(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
-    """Distinct partition values already written under ``root``."""
-    df = read_output(spark, root)
+    """Distinct partition values already written under ``root`` (keys other
+    than ``run_time`` are read as text)."""
+    df = read_output(spark, root, text_keys=[k for k in keys if k != "run_time"])
     if df is None:
         return None
     return df.select(*[F.col(k) for k in keys]).distinct()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Record fields of the weather feed, in the order the feed delivers them.
 FEED_FIELDS = [
@@ -39,8 +40,13 @@ def observation_columns(df: DataFrame, extra: list[str] | None = None) -> DataFr
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
-    """Read a history written by the ingest stage (partitioned by run and feed)."""
-    return spark.read.option("basePath", root).parquet(root)
+    """Read a history written by the ingest stage (partitioned by run and
+    feed); feed ids stay text even when they look like numbers."""
+    df = spark.read.option("basePath", root).parquet(root)
+    if "feed_id" in df.columns and not isinstance(df.schema["feed_id"].dataType, T.StringType):
+        fields = [T.StructField(f.name, T.StringType() if f.name == "feed_id" else f.dataType) for f in df.schema.fields]
+        df = spark.read.option("basePath", root).schema(T.StructType(fields)).parquet(root)
+    return df
 
 
 def read_bare_history(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ def migrate_bare_history(spark: SparkSession, source: str, target: str) -> DataF
     rows = read_bare_history(spark, source)
     keys = ["run_time", "feed_id"] if "feed_id" in rows.columns else ["run_time"]
     write_once(spark, rows, target, keys)
-    out = read_output(spark, target)
+    out = read_output(spark, target, text_keys=["feed_id"])
     if out is None:
         return spark.createDataFrame([], rows.schema)
     return out.select(*rows.columns)

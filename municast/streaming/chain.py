@@ -51,7 +51,7 @@ class HourlyChain:
         history = self.ingest.stored
         if history is not None:
             history = history.where(F.col("run_time").isin(needed))
-        written = read_partitions(spark, self.ingest.output, "run_time", needed)
+        written = read_partitions(spark, self.ingest.output, "run_time", needed, text_keys=["feed_id"])
         if written is not None:
             history = written if history is None else history.unionByName(written, allowMissingColumns=True)
         if history is None:

@@ -59,7 +59,7 @@ class PayloadIngest:
         stored history and explicit folders of the output, so a batch never
         scans the whole history.
         """
-        found = read_partitions(self.spark, self.output, "run_time", hours)
+        found = read_partitions(self.spark, self.output, "run_time", hours, text_keys=["feed_id"])
         if found is not None:
             found = found.select("feed_id", F.col("run_time").cast("int").alias("run_time")).distinct()
         if self.stored is None:
@@ -81,7 +81,7 @@ class PayloadIngest:
                 # Metrics go first and write-once per feed-run: a replay after a
                 # stop during the history write still finds every metric.
                 metrics = load_metrics(taken)
-                recorded = read_partitions(self.spark, self.metrics_root, "run_time", hours)
+                recorded = read_partitions(self.spark, self.metrics_root, "run_time", hours, text_keys=["feed_id"])
                 if recorded is not None:
                     recorded = recorded.select("feed_id", F.col("run_time").cast("int").alias("run_time"))
                     metrics = metrics.join(recorded, ["feed_id", "run_time"], "left_anti")

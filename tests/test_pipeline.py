@@ -57,3 +57,18 @@ def test_replay_equals_backfill(spark, folder):
     assert replay == backfill
     chain = rows_of(P.hourly_chain_one_run(spark, folder, 2022060409))
     assert set(chain) <= set(backfill) and all(r[0] == 2022060409 for r in chain)
+
+
+def test_numeric_looking_feed_ids_stay_text(spark, scratch_dir):
+    from municast.operators.sinks import existing_partitions, write_once
+    from municast.sources.history import read_history
+
+    out = os.path.join(scratch_dir, "h")
+    rows = spark.createDataFrame([(2022060100, "007", "1"), (2022060100, "7", "2")], "run_time int, feed_id string, ides string")
+    write_once(spark, rows, out, ["run_time", "feed_id"])
+    found = sorted(tuple(r) for r in existing_partitions(spark, out, ["run_time", "feed_id"]).collect())
+    assert found == [(2022060100, "007"), (2022060100, "7")]
+    again = spark.createDataFrame([(2022060100, "007", "x"), (2022060100, "07", "3")], "run_time int, feed_id string, ides string")
+    write_once(spark, again, out, ["run_time", "feed_id"])
+    got = sorted((r.feed_id, r.ides) for r in read_history(spark, out).collect())
+    assert got == [("007", "1"), ("07", "3"), ("7", "2")]
