@@ -64,7 +64,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'python -m municast list'")
-    builder = SparkSession.builder.appName(f"municast {args.job}")
+    # A batch job needs no web UI; keep it off so the job opens no port.
+    builder = SparkSession.builder.appName(f"municast {args.job}").config("spark.ui.enabled", "false")
     if args.checkpoint:
         builder = builder.config("spark.checkpoint.dir", args.checkpoint)
     spark = builder.getOrCreate()
