@@ -110,7 +110,9 @@ def new_partitions_only(df: DataFrame, existing: DataFrame | None, keys: list[st
     return df.join(F.broadcast(typed), keys, "left_anti")
 
 
-def write_partitions(df: DataFrame, root: str, keys: list[str], bounded: bool = False) -> None:
+def write_partitions(
+    df: DataFrame, root: str, keys: list[str], bounded: bool = False, single: bool = False
+) -> None:
     """Write ``df`` under ``root`` partitioned by ``keys``, replacing only the
     partitions it holds.
 
@@ -120,9 +122,13 @@ def write_partitions(df: DataFrame, root: str, keys: list[str], bounded: bool =
     whose partitions are small by construction (one row per run and key):
     rows are hash-partitioned on the keys into the shuffle partition count,
     so each partition is written as one file and the files are spread over
-    all tasks instead of being coalesced into a few.
+    all tasks instead of being coalesced into a few.  ``single=True`` says
+    the rows hold one small partition (one run of a bounded output): they are
+    written by one task without a shuffle.
     """
-    if bounded:
+    if single:
+        spread = df.coalesce(1)
+    elif bounded:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         spread = df.repartition(n, *keys)
     else:

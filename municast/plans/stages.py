@@ -54,6 +54,11 @@ class RunSelection:
     def of(runs=None, first=None, last=None) -> "RunSelection":
         return RunSelection(tuple(int(r) for r in runs) if runs is not None else None, first, last)
 
+    @property
+    def single_run(self) -> bool:
+        """Whether exactly one run is selected."""
+        return self.runs is not None and len(set(self.runs)) == 1
+
     @property
     def everything(self) -> bool:
         return self.runs is None and self.first is None and self.last is None
@@ -153,7 +158,7 @@ def average_stage(
     )
     means = select.keep(means_with_options(hist, previous, single_run))
     fresh = means.join(F.broadcast(status.where(F.col("status") == "written").select("run_time")), "run_time", "left_semi")
-    write_partitions(fresh.select(*MEANS_COLUMNS), output, ["run_time"], bounded=True)
+    write_partitions(fresh.select(*MEANS_COLUMNS), output, ["run_time"], bounded=True, single=select.single_run)
     _log_status("average", status)
     written = status.where(F.col("status") == "written").select("run_time")
     rows = read_output(spark, output, MEANS_SCHEMA)
@@ -210,7 +215,7 @@ def enrich_stage(
     todo = status.where(F.col("status") == "written").select("run_time")
     todo_chosen = chosen.join(F.broadcast(todo), "run_time", "left_semi")
     enriched = enrich(means, todo_chosen, keyed_snapshot_values(files, snapshot_rows, versions), mean_runs)
-    write_partitions(enriched.select(*ENRICHED_COLUMNS), output, ["run_time"], bounded=True)
+    write_partitions(enriched.select(*ENRICHED_COLUMNS), output, ["run_time"], bounded=True, single=select.single_run)
     _log_status("enrich", status)
     rows = read_output(spark, output, ENRICHED_SCHEMA)
     if rows is None:
