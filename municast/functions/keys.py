@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Base-10 integer text that fits a bigint: any zero padding, then at most 18 digits.
+INTEGER_PATTERN = r"^[+-]?0*[0-9]{1,18}$"
 
 
 def _col(c: Column | str) -> Column:

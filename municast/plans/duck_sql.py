@@ -18,7 +18,7 @@ def measure(col: str) -> str:
 
 def integer(col: str) -> str:
     """Integer text after trimming; blank or junk gives null."""
-    return f"CASE WHEN regexp_full_match(trim({col}), '[+-]?[0-9]+') THEN CAST(trim({col}) AS BIGINT) END"
+    return f"CASE WHEN regexp_full_match(trim({col}), '[+-]?0*[0-9]{{1,18}}') THEN CAST(trim({col}) AS BIGINT) END"
 
 
 def run_ts(col: str) -> str:

@@ -73,3 +73,9 @@ def test_keys(spark):
 def test_unpadded_key_keeps_one_digit(spark):
     df = spark.createDataFrame([("00-05",), ("10-100",), ("0-0",)], "k string")
     assert [r[0] for r in df.select(unpadded_key("k")).collect()] == ["0-5", "10-100", "0-0"]
+
+
+def test_parse_integer_bounds(spark):
+    values = ["0000000000000000000000042", "123456789012345678", "1234567890123456789", " -7 ", "1.0", ""]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [r[0] for r in df.select(parse_integer("v")).collect()] == [42, 123456789012345678, None, -7, None, None]
