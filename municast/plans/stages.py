@@ -138,11 +138,14 @@ def average_stage(
     previous: str = "calendar",
     single_run: str = "average",
     done: DataFrame | None = None,
+    read_back: bool = True,
 ) -> StageResult:
     """Compute and write the two-hour means of the selected runs.
 
     ``done`` optionally lists runs (``run_time``) to treat as already written,
-    such as a listing of partitions taken before a restart.
+    such as a listing of partitions taken before a restart.  With
+    ``read_back=False`` the result's rows are the lazily defined rows that
+    were written instead of a read of the output.
     """
     output = output or work_folder(spark, "averages")
     hist = select.window_input(history, 2, previous)
@@ -160,6 +163,8 @@ def average_stage(
     fresh = means.join(F.broadcast(status.where(F.col("status") == "written").select("run_time")), "run_time", "left_semi")
     write_partitions(fresh.select(*MEANS_COLUMNS), output, ["run_time"], bounded=True, single=select.single_run)
     _log_status("average", status)
+    if not read_back:
+        return StageResult(fresh.select(*MEANS_COLUMNS), status, output)
     written = status.where(F.col("status") == "written").select("run_time")
     rows = read_output(spark, output, MEANS_SCHEMA)
     if rows is None:
@@ -181,6 +186,7 @@ def enrich_stage(
     done: DataFrame | None = None,
     averages: DataFrame | None = None,
     versions: list[tuple[str, bool]] | None = None,
+    read_back: bool = True,
 ) -> StageResult:
     """Enrich the selected runs' means with the snapshot in force and write them.
 
@@ -217,6 +223,8 @@ def enrich_stage(
     enriched = enrich(means, todo_chosen, keyed_snapshot_values(files, snapshot_rows, versions), mean_runs)
     write_partitions(enriched.select(*ENRICHED_COLUMNS), output, ["run_time"], bounded=True, single=select.single_run)
     _log_status("enrich", status)
+    if not read_back:
+        return StageResult(enriched.select(*ENRICHED_COLUMNS), status, output)
     rows = read_output(spark, output, ENRICHED_SCHEMA)
     if rows is None:
         rows = spark.createDataFrame([], ENRICHED_SCHEMA)
