@@ -5,7 +5,6 @@ from datetime import datetime, timedelta
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from municast.functions.hours import hour_index, previous_run, run_date_text, shift_hours, shift_run
 from municast.functions.keys import feed_key, integer_key, parse_integer, unpadded_key

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root, duck
-from municast.operators.ingest import load_metrics, stored_feed_runs, take_first_payloads
+from municast.operators.ingest import load_metrics, take_first_payloads
 from municast.plans import ingest as I
 from municast.sources.payloads import gate_payloads, inspect_body
 
