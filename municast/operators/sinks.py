@@ -39,6 +39,8 @@ def read_output(
     ``text_keys`` names partition columns to read as text (ids that look
     like numbers); ``schema`` fixes every column's type instead.
     """
+    if not _exists(spark, root):
+        return None
     reader = spark.read.option("basePath", root)
     if schema is not None:
         reader = reader.schema(schema)
@@ -54,6 +56,17 @@ def read_output(
     return df
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists (``True`` when it cannot be checked)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return True
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))
+
+
 def existing_folders(spark: SparkSession, paths: list[str]) -> list[str]:
     """The subset of ``paths`` that exist, checked through the cluster's
     Hadoop file system (works for any scheme Spark can read).  Sessions
