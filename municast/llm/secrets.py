@@ -30,6 +30,9 @@ WIDTH = len(ALPHABET) + 1  # 0 stands for any other character
 #: How much likelier a token must be as a random string (natural logarithm).
 MARGIN = 8.0
 
+#: Weight of a character's own frequency against the counts of its pairs.
+BACKOFF = 5.0
+
 SPAN = "struct<start:bigint,kind:int,end:bigint,value:string>"
 
 
@@ -99,8 +102,8 @@ def train(samples: DataFrame) -> list[float]:
 
     Returns the log ratio of the two transition probabilities for each pair of
     characters.  Only the counts, at most two per pair of characters, reach
-    the driver.  Each pair starts with a count of one half, so a class without
-    samples is uniform.
+    the driver.  Pairs are smoothed towards the frequency of the character by
+    itself; a class without samples is uniform.
     """
     counts = (
         samples.where(F.col("token").isNotNull() & F.col("random").isNotNull())
@@ -108,13 +111,15 @@ def train(samples: DataFrame) -> list[float]:
         .groupBy("random", "step")
         .count()
     )
-    seen = {True: [0.5] * WIDTH**2, False: [0.5] * WIDTH**2}
+    seen = {True: [0] * WIDTH**2, False: [0] * WIDTH**2}
     for r in counts.collect():
-        seen[r["random"]][r["step"]] += r["count"]
+        seen[r["random"]][r["step"]] = r["count"]
     logs = {}
     for label, c in seen.items():
-        rows = [sum(c[a * WIDTH : (a + 1) * WIDTH]) for a in range(WIDTH)]
-        logs[label] = [math.log(x / rows[i // WIDTH]) for i, x in enumerate(c)]
+        total = sum(c) + WIDTH / 2
+        single = [(sum(c[b::WIDTH]) + 0.5) / total for b in range(WIDTH)]
+        before = [sum(c[a * WIDTH : (a + 1) * WIDTH]) for a in range(WIDTH)]
+        logs[label] = [math.log((n + BACKOFF * single[i % WIDTH]) / (before[i // WIDTH] + BACKOFF)) for i, n in enumerate(c)]
     return [a - b for a, b in zip(logs[True], logs[False])]
 
 
