@@ -12,6 +12,13 @@ from municast.sources.tables import read_table
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+#: Arrow batches are bounded by their bytes: rows here range from a few
+#: numbers to whole texts.
+BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "20000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
+
 #: What separates words: space and the control characters 0x09 to 0x0D.
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
@@ -19,6 +26,8 @@ WORD_GAP = r"[\x20\x09-\x0D]+"
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table, in a session set up for long texts."""
     apply_recommended_conf(spark)
+    for key, value in BATCHES.items():
+        spark.conf.set(key, value)
     return read_table(spark, folder, "documents")
 
 
