@@ -132,8 +132,8 @@ def _sort_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     settled = np.concatenate([settled, order[again]])
     first = order[~again]
     first = first[np.lexsort((gram[first], lead[first]))]
-    same = gram[first][1:] == gram[first][:-1]
-    open_ = first[np.append(False, same) | np.append(same, False)]
+    same = np.flatnonzero(gram[first][1:] == gram[first][:-1])
+    open_ = first[np.union1d(same, same + 1)]
     rows = np.concatenate([settled, open_])
     out = {"doc": doc[rows], "start": start[rows], "n": np.abs(n[rows]), "gram": gram[rows], "open": np.arange(len(rows)) >= len(settled)}
     yield from pa.table(out).to_batches(max_chunksize=50_000)
