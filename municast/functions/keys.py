@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Base-10 integer text that fits a bigint: any zero padding, then at most 18 digits.
-INTEGER_PATTERN = r"^[+-]?0*[0-9]{1,18}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,9 +23,10 @@ def feed_key(ides: Column | str = "ides", idmun: Column | str = "idmun") -> Colu
 
 
 def parse_integer(text: Column | str) -> Column:
-    """Base-10 integer text after trimming spaces; blank or junk text is null."""
+    """Base-10 integer text after trimming spaces, zero-padded or not; null
+    where it is blank, no integer or beyond a bigint."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(INTEGER_PATTERN), t.cast("bigint"))
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
 def integer_key(state: Column | str, municipality: Column | str) -> Column:

@@ -41,7 +41,8 @@ def read_output(
     """
     if not _exists(spark, root):
         return None
-    reader = spark.read.option("basePath", root)
+    # Files written at different times can differ in their columns.
+    reader = spark.read.option("basePath", root).option("mergeSchema", schema is None)
     if schema is not None:
         reader = reader.schema(schema)
     try:
@@ -97,7 +98,8 @@ def read_partitions(
     paths = existing_folders(spark, [f"{root.rstrip('/')}/{key}={v}" for v in values])
     if not paths:
         return None
-    reader = spark.read.option("basePath", root)
+    # Files written at different times can differ in their columns.
+    reader = spark.read.option("basePath", root).option("mergeSchema", schema is None)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(*paths)
@@ -123,31 +125,17 @@ def new_partitions_only(df: DataFrame, existing: DataFrame | None, keys: list[st
     return df.join(F.broadcast(typed), keys, "left_anti")
 
 
-def write_partitions(
-    df: DataFrame, root: str, keys: list[str], bounded: bool = False, single: bool = False
-) -> None:
+def write_partitions(df: DataFrame, root: str, keys: list[str]) -> None:
     """Write ``df`` under ``root`` partitioned by ``keys``, replacing only the
     partitions it holds.
 
-    By default rows are rebalanced on the keys first: each partition gets
-    few, full files and AQE splits a partition that is too large (raw
-    history, where one run can be huge).  ``bounded=True`` is for outputs
-    whose partitions are small by construction (one row per run and key):
-    rows are hash-partitioned on the keys into the shuffle partition count,
-    so each partition is written as one file and the files are spread over
-    all tasks instead of being coalesced into a few.  ``single=True`` says
-    the rows hold one small partition (one run of a bounded output): they are
-    written by one task without a shuffle.
+    Rows are rebalanced on the keys first: small partitions share a task and
+    get one file each, and a partition that is too large for one task is
+    split over several.
     """
-    if single:
-        spread = df.coalesce(1)
-    elif bounded:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        spread = df.repartition(n, *keys)
-    else:
-        spread = df.hint("rebalance", *keys)
     (
-        spread.write.mode("overwrite")
+        df.hint("rebalance", *keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .parquet(root)

@@ -77,55 +77,29 @@ def collect_versions(files: DataFrame) -> list[tuple[str, bool]]:
 
 
 def chosen_version(run_time: Column | str, versions: list[tuple[str, bool]], floor: str = DEFAULT_FLOOR) -> Column:
-    """The version in force for a run: greatest ``v`` with ``floor <= v <= date``.
-
-    Null when none qualifies.  Choosing a version without a ``data.csv`` fails
-    the job, since its data cannot be read and older versions are not tried.
-    """
-    names = [v for v, _ in versions]
-    if not names:
+    """The version in force for a run: greatest ``v`` with ``floor <= v <= date``;
+    null when none qualifies."""
+    if not versions:
         return F.lit(None).cast("string")
     day = run_date_text(run_time)
-    arr = F.array(*[F.lit(v) for v in names])
-    choice = F.array_max(F.filter(arr, lambda v: (v >= F.lit(floor)) & (v <= day)))
-    missing = [v for v, has in versions if not has]
-    if not missing:
-        return choice
-    return F.when(
-        choice.isin(missing),
-        F.raise_error(F.concat(F.lit("snapshot folder lists no data.csv: "), choice)),
-    ).otherwise(choice)
-
+    names = F.array(*[F.lit(v) for v, _ in versions])
+    return F.array_max(F.filter(names, lambda v: (v >= F.lit(floor)) & (v <= day)))
 
-# Up to this many versions the choice is an array expression in the plan;
-# beyond it, a join of distinct run dates with the versions.
-INLINE_VERSION_LIMIT = 1000
 
-
-def choose_versions(runs: DataFrame, versions: list[tuple[str, bool]], floor: str = DEFAULT_FLOOR) -> DataFrame:
+def choose_versions(
+    runs: DataFrame, versions: list[tuple[str, bool]], floor: str = DEFAULT_FLOOR, to_read: bool = False
+) -> DataFrame:
     """``run_time, snapshot_date`` for every run; the date is null when none qualifies.
 
-    With a short version list the choice is evaluated per run from an array
-    literal.  A long list would make that expression huge, so instead the
-    distinct run dates (one per day of the span) are joined with the
-    broadcast versions and the greatest eligible version is kept per date.
+    With ``to_read``, a chosen version without a ``data.csv`` fails the job:
+    its data can't be read, and older versions are not tried.
     """
-    if len(versions) <= INLINE_VERSION_LIMIT:
-        return runs.select("run_time", chosen_version("run_time", versions, floor).alias("snapshot_date"))
-    spark = runs.sparkSession
-    table = spark.createDataFrame(versions, "v string, has_data boolean")
-    days = runs.select(run_date_text("run_time").alias("day")).distinct()
-    eligible = days.join(
-        F.broadcast(table), (F.col("v") >= F.lit(floor)) & (F.col("v") <= F.col("day")), "left"
-    )
-    best = eligible.groupBy("day").agg(F.max_by(F.struct("v", "has_data"), "v").alias("c"))
-    choice = F.when(
-        F.col("c.v").isNotNull() & ~F.col("c.has_data"),
-        F.raise_error(F.concat(F.lit("snapshot folder lists no data.csv: "), F.col("c.v"))),
-    ).otherwise(F.col("c.v"))
-    per_day = best.select("day", choice.alias("snapshot_date"))
-    keyed = runs.select("run_time", run_date_text("run_time").alias("day"))
-    return keyed.join(per_day, "day", "left").select("run_time", "snapshot_date")
+    choice = chosen_version("run_time", versions, floor)
+    missing = [v for v, has_data in versions if not has_data]
+    if to_read and missing:
+        failure = F.raise_error(F.concat(F.lit("snapshot folder lists no data.csv: "), choice))
+        choice = F.when(choice.isin(missing), failure).otherwise(choice)
+    return runs.select("run_time", choice.alias("snapshot_date"))
 
 
 def keyed_snapshot_values(

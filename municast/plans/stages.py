@@ -13,12 +13,14 @@ the driver, to log it; the rows themselves stay distributed.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from municast.functions.hours import shift_run
+from municast.operators.availability import hour_span
 from municast.operators.enrich import ENRICHED_COLUMNS, enrich
 from municast.operators.observations import run_list
 from municast.operators.sinks import existing_partitions, read_output, write_partitions
@@ -54,10 +56,14 @@ class RunSelection:
     def of(runs=None, first=None, last=None) -> "RunSelection":
         return RunSelection(tuple(int(r) for r in runs) if runs is not None else None, first, last)
 
-    @property
-    def single_run(self) -> bool:
-        """Whether exactly one run is selected."""
-        return self.runs is not None and len(set(self.runs)) == 1
+    def requested(self, stored: DataFrame) -> DataFrame:
+        """The runs asked for, whether ``stored`` (``run_time``) has them or not."""
+        if self.runs is not None:
+            asked = stored.sparkSession.createDataFrame([(r,) for r in sorted(set(self.runs))], "run_time int")
+            return self.keep(asked)
+        if self.first is not None and self.last is not None:
+            return hour_span(stored, self.first, self.last)
+        return self.keep(stored)
 
     @property
     def everything(self) -> bool:
@@ -123,6 +129,20 @@ def _flag(df: DataFrame, marks: DataFrame | None, name: str) -> DataFrame:
     return df.join(F.broadcast(m), "run_time", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
+def run_statuses(spark: SparkSession, output: str) -> DataFrame:
+    """What each job did per run it was asked for: ``run_time, stage, status``."""
+    found = read_output(spark, f"{output}/_status", "run_time int, stage string, status string")
+    return found.drop("job") if found is not None else spark.createDataFrame([], "run_time int, stage string, status string")
+
+
+def _keep_status(status: DataFrame, output: str) -> DataFrame:
+    """Store a job's statuses beside its output, in a folder that readers of
+    the output skip."""
+    path = f"{output}/_status/job={uuid.uuid4().hex}"
+    status.coalesce(1).write.parquet(path)
+    return status.sparkSession.read.schema(status.schema).parquet(path)
+
+
 def _log_status(stage: str, status: DataFrame) -> None:
     if not log.isEnabledFor(logging.INFO):
         return
@@ -151,7 +171,7 @@ def average_stage(
     hist = select.window_input(history, 2, previous)
     existing = _existing(spark, output, done, select)
 
-    targets = select.keep(run_list(history))
+    targets = select.requested(run_list(history))
     status = _flag(targets, existing, "exists")
     status = _flag(status, select.keep(run_list(hist)), "has_input")
     status = status.select(
@@ -161,7 +181,8 @@ def average_stage(
     )
     means = select.keep(means_with_options(hist, previous, single_run))
     fresh = means.join(F.broadcast(status.where(F.col("status") == "written").select("run_time")), "run_time", "left_semi")
-    write_partitions(fresh.select(*MEANS_COLUMNS), output, ["run_time"], bounded=True, single=select.single_run)
+    write_partitions(fresh.select(*MEANS_COLUMNS), output, ["run_time"])
+    status = _keep_status(status, output)
     _log_status("average", status)
     if not read_back:
         return StageResult(fresh.select(*MEANS_COLUMNS), status, output)
@@ -199,14 +220,14 @@ def enrich_stage(
     hist = select.window_input(history, 2, previous)
     existing = _existing(spark, output, done, select)
 
-    targets = select.keep(run_list(history))
+    targets = select.requested(run_list(history))
     if averages is None:
         means = select.keep(means_with_options(hist, previous, single_run))
         mean_runs = select.keep(runs_with_means(hist, previous, single_run))
     else:
         means = select.keep(averages.select(*MEANS_COLUMNS))
         mean_runs = means.select("run_time").distinct()
-    chosen = choose_versions(targets, versions, floor)
+    chosen = choose_versions(targets, versions, floor, to_read=True)
     status = _flag(chosen, existing, "exists")
     status = _flag(status, mean_runs, "has_input")
     status = status.select(
@@ -221,7 +242,8 @@ def enrich_stage(
     todo = status.where(F.col("status") == "written").select("run_time")
     todo_chosen = chosen.join(F.broadcast(todo), "run_time", "left_semi")
     enriched = enrich(means, todo_chosen, keyed_snapshot_values(files, snapshot_rows, versions), mean_runs)
-    write_partitions(enriched.select(*ENRICHED_COLUMNS), output, ["run_time"], bounded=True, single=select.single_run)
+    write_partitions(enriched.select(*ENRICHED_COLUMNS), output, ["run_time"])
+    status = _keep_status(status, output)
     _log_status("enrich", status)
     if not read_back:
         return StageResult(enriched.select(*ENRICHED_COLUMNS), status, output)

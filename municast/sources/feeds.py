@@ -19,6 +19,7 @@ from that copy.
 
 from __future__ import annotations
 
+import http.client
 import ssl
 import sys
 import urllib.error
@@ -48,7 +49,7 @@ def fetch(url: str, timeout: float = DEFAULT_TIMEOUT_SECONDS) -> tuple:
             return url, int(status), body, datetime.now(timezone.utc), None
     except urllib.error.HTTPError as err:
         return url, int(err.code), None, datetime.now(timezone.utc), f"http {err.code}"
-    except (urllib.error.URLError, OSError, ValueError) as err:
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as err:
         return url, None, None, datetime.now(timezone.utc), f"{type(err).__name__}: {err}"
 
 
@@ -93,13 +94,13 @@ def _fetch_batches(batches, timeout: float):
 
 
 def fetch_url_table(urls: DataFrame, timeout: float = DEFAULT_TIMEOUT_SECONDS, partitions: int | None = None) -> DataFrame:
-    """Fetch every ``url`` of a DataFrame; one row per URL.
+    """Fetch every ``url`` of a DataFrame once; one row per distinct URL.
 
     The URLs are spread over ``partitions`` tasks (default: the shuffle
     partition count) so fetches run in parallel.
     """
     n = partitions or int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    spread = urls.select("url").repartition(n)
+    spread = urls.select("url").distinct().repartition(n)
     return spread.mapInPandas(lambda it: _fetch_batches(it, timeout), FETCH_SCHEMA)
 
 

@@ -42,7 +42,7 @@ def observation_columns(df: DataFrame, extra: list[str] | None = None) -> DataFr
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """Read a history written by the ingest stage (partitioned by run and
     feed); feed ids stay text even when they look like numbers."""
-    df = spark.read.option("basePath", root).parquet(root)
+    df = spark.read.option("basePath", root).option("mergeSchema", True).parquet(root)
     if "feed_id" in df.columns and not isinstance(df.schema["feed_id"].dataType, T.StringType):
         fields = [T.StructField(f.name, T.StringType() if f.name == "feed_id" else f.dataType) for f in df.schema.fields]
         df = spark.read.option("basePath", root).schema(T.StructType(fields)).parquet(root)
@@ -58,6 +58,7 @@ def read_bare_history(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
+        .option("mergeSchema", True)
         .option("pathGlobFilter", "*.parquet")
         .parquet(root)
     )

@@ -43,6 +43,8 @@ INSPECTION_SCHEMA = T.StructType(
         T.StructField("text", T.StringType()),
     ]
 )
+# Nested levels that Spark's JSON parser surely reads.
+DEEPEST = 500
 RECORDS_TYPE = "array<map<string,string>>"
 PAYLOAD_KEYS = ["payload_id", "feed_id", "run_time"]
 
@@ -70,7 +72,7 @@ def inspect_body(body: bytes | None) -> tuple[str | None, int | None, str | None
         return REASON_NOT_UTF8, None, None
     try:
         value = json.loads(text)
-    except ValueError:
+    except (ValueError, RecursionError):  # nested too deeply to parse counts as invalid
         return REASON_INVALID_JSON, None, None
     if not isinstance(value, list):
         return REASON_NOT_ARRAY, None, None
@@ -78,9 +80,19 @@ def inspect_body(body: bytes | None) -> tuple[str | None, int | None, str | None
         return REASON_EMPTY_ARRAY, None, None
     if not all(isinstance(rec, dict) for rec in value):
         return REASON_NON_OBJECT, None, None
+    # A flat feed closes one bracket per record and one at the end.
+    if text.count("]") + text.count("}") - len(value) > DEEPEST:
+        text = _flat(value)
     return None, len(value), text
 
 
+def _flat(records: list[dict]) -> str:
+    """The records with nested values as JSON text, which is how they are
+    stored anyway: ``from_json`` gives up on records nested very deeply."""
+    compact = lambda v: json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+    return compact([{k: compact(v) if isinstance(v, (dict, list)) else v for k, v in r.items()} for r in records])
+
+
 @F.pandas_udf(INSPECTION_SCHEMA)
 def inspect_bodies(bodies: pd.Series) -> pd.DataFrame:
     """Vectorised wrapper of :func:`inspect_body` over an Arrow batch."""

@@ -72,6 +72,8 @@ def read_snapshot_csvs(spark: SparkSession, root: str, folders: list[str], file_
         raw = spark.read.option("header", "true").option("inferSchema", "false").csv(
             f"{root.rstrip('/')}/{folder}/{file_name}"
         )
-        cols = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in SNAPSHOT_COLUMNS]
-        out = out.unionByName(raw.select(F.lit(folder).alias("folder"), F.lit(file_name).alias("file_name"), *cols))
+        absent = [c for c in SNAPSHOT_COLUMNS if c not in raw.columns]
+        if absent:
+            raise ValueError(f"{folder}/{file_name} lacks {', '.join(absent)}")
+        out = out.unionByName(raw.select(F.lit(folder).alias("folder"), F.lit(file_name).alias("file_name"), *SNAPSHOT_COLUMNS))
     return out

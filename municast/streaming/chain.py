@@ -22,7 +22,6 @@ from municast.operators.observations import run_list
 from municast.operators.snapshots import DEFAULT_FLOOR, choose_versions, keyed_snapshot_values
 from municast.operators.windows import MEANS_COLUMNS, two_hour_means
 from municast.operators.sinks import read_partitions
-from municast.sources.history import FEED_FIELDS
 from municast.streaming.averages import replace_partitions
 from municast.streaming.ingest import PayloadIngest
 
@@ -61,7 +60,7 @@ class HourlyChain:
         try:
             replace_partitions(means, self.averages)
             chosen = choose_versions(
-                run_list(history).join(F.broadcast(runs), "run_time", "left_semi"), self.versions, self.floor
+                run_list(history).join(F.broadcast(runs), "run_time", "left_semi"), self.versions, self.floor, to_read=True
             )
             keyed = keyed_snapshot_values(self.files, self.snapshot_rows, self.versions)
             replace_partitions(enrich(means, chosen, keyed).select(*ENRICHED_COLUMNS), self.current)
@@ -85,7 +84,7 @@ def start_hourly_chain(
 ) -> StreamingQuery:
     """Start the continuous hourly job over a payload stream."""
     spark: SparkSession = payloads.sparkSession
-    ingest = PayloadIngest(spark, history_output, stored, tuple(fields or FEED_FIELDS))
+    ingest = PayloadIngest(spark, history_output, stored, tuple(fields) if fields else None)
     handler = HourlyChain(ingest, averages, current, files, snapshot_rows, versions, floor)
     writer = payloads.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from municast.operators.ingest import ingest_rows, load_metrics, stored_feed_runs, take_first_payloads
 from municast.operators.sinks import read_output, read_partitions, write_partitions
 from municast.sources.history import FEED_FIELDS
-from municast.sources.payloads import gate_payloads
+from municast.sources.payloads import gate_payloads, order_fields
 
 GATE_COLUMNS = ["payload_id", "feed_id", "run_time", "accepted", "reason", "n_records"]
 
@@ -35,14 +35,14 @@ class PayloadIngest:
     """``foreachBatch`` handler that appends new feed-runs to ``output``.
 
     ``stored`` is the history already stored elsewhere (may be ``None``);
-    ``fields`` are the record fields written as columns (declared up front,
-    as a stream's schema must be).
+    ``fields`` are the record fields written as columns; by default each batch
+    writes all that its own records have.
     """
 
     spark: SparkSession
     output: str
     stored: DataFrame | None = None
-    fields: tuple[str, ...] = tuple(FEED_FIELDS)
+    fields: tuple[str, ...] | None = None
 
     @property
     def rejected_root(self) -> str:
@@ -86,7 +86,7 @@ class PayloadIngest:
                     recorded = recorded.select("feed_id", F.col("run_time").cast("int").alias("run_time"))
                     metrics = metrics.join(recorded, ["feed_id", "run_time"], "left_anti")
                 write_partitions(metrics, self.metrics_root, ["run_time", "feed_id"])
-                write_partitions(ingest_rows(taken, list(self.fields)), self.output, ["run_time", "feed_id"])
+                write_partitions(ingest_rows(taken, list(self.fields) if self.fields else None), self.output, ["run_time", "feed_id"])
             finally:
                 taken.unpersist()
         finally:
@@ -106,15 +106,18 @@ def start_payload_ingest(
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
     what is available and stop).
     """
-    handler = PayloadIngest(payloads.sparkSession, output, stored, tuple(fields or FEED_FIELDS))
+    handler = PayloadIngest(payloads.sparkSession, output, stored, tuple(fields) if fields else None)
     writer = payloads.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
 def ingested_rows(spark: SparkSession, output: str, fields: list[str] | None = None) -> DataFrame:
-    """The history rows a streaming ingest wrote: ``run_time, feed_id`` and fields."""
-    fields = list(fields or FEED_FIELDS)
+    """The history rows a streaming ingest wrote: ``run_time, feed_id`` and
+    ``fields``, by default every field that any batch wrote."""
+    if not fields:
+        found = read_output(spark, output)
+        fields = order_fields({*FEED_FIELDS, *(found.columns if found is not None else ())} - {"run_time", "feed_id"})
     schema = ", ".join([f"`{f}` string" for f in fields] + ["run_time int", "feed_id string"])
     df = read_output(spark, output, schema)
     if df is None:

@@ -75,6 +75,6 @@ def test_unpadded_key_keeps_one_digit(spark):
 
 
 def test_parse_integer_bounds(spark):
-    values = ["0000000000000000000000042", "123456789012345678", "1234567890123456789", " -7 ", "1.0", ""]
+    values = ["0000000000000000000000042", "123456789012345678", "1234567890123456789", "9223372036854775808", " -7 ", "1.0", ""]
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    assert [r[0] for r in df.select(parse_integer("v")).collect()] == [42, 123456789012345678, None, -7, None, None]
+    assert [r[0] for r in df.select(parse_integer("v")).collect()] == [42, 123456789012345678, 1234567890123456789, None, -7, None, None]

@@ -134,18 +134,13 @@ def test_no_eligible_snapshot(history, spark):
 def test_chosen_folder_without_data_fails(history, spark):
     files = spark.createDataFrame([("20220501", "", "20220501", True)], "path string, parent string, name string, is_dir boolean")
     with pytest.raises(Exception, match="no data.csv"):
-        choose_versions(run_list(history), collect_versions(files)).collect()
+        choose_versions(run_list(history), collect_versions(files), to_read=True).collect()
 
 
-def test_long_version_list_takes_the_join_path(history, snapshot, monkeypatch):
-    from municast.operators import snapshots
-
+def test_long_version_list(history, snapshot):
     files, _ = snapshot
-    versions = collect_versions(files)
-    inline = sorted(tuple(r) for r in choose_versions(run_list(history), versions).collect())
-    monkeypatch.setattr(snapshots, "INLINE_VERSION_LIMIT", 0)
-    joined = sorted(tuple(r) for r in snapshots.choose_versions(run_list(history), versions).collect())
-    assert joined == inline
+    versions = [(f"{y}{m:02}{d:02}", True) for y in range(2010, 2020) for m in range(1, 13) for d in range(1, 29)] + collect_versions(files)
+    inline = [tuple(r) for r in choose_versions(run_list(history), versions).collect()]
     assert dict(inline) == {
         2022050222: "20220501", 2022050223: "20220501", 2022050300: "20220503", 2022050302: "20220503"
     }
