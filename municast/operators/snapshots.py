@@ -82,7 +82,8 @@ def chosen_version(run_time: Column | str, versions: list[tuple[str, bool]], flo
     if not versions:
         return F.lit(None).cast("string")
     day = run_date_text(run_time)
-    names = F.array(*[F.lit(v) for v, _ in versions])
+    # One literal, however long the list: the plan doesn't grow with it.
+    names = F.split(F.lit(",".join(v for v, _ in versions)), ",")
     return F.array_max(F.filter(names, lambda v: (v >= F.lit(floor)) & (v <= day)))
 
 
