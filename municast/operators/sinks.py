@@ -125,17 +125,23 @@ def new_partitions_only(df: DataFrame, existing: DataFrame | None, keys: list[st
     return df.join(F.broadcast(typed), keys, "left_anti")
 
 
-def write_partitions(df: DataFrame, root: str, keys: list[str]) -> None:
+def write_partitions(df: DataFrame, root: str, keys: list[str], groups: int | None = None) -> None:
     """Write ``df`` under ``root`` partitioned by ``keys``, replacing only the
     partitions it holds.
 
-    Rows are rebalanced on the keys first: small partitions share a task and
-    get one file each, and a partition that is too large for one task is
-    split over several.
+    By default rows are rebalanced on the keys: small partitions share a task,
+    and one that is too large for a task is split.  ``groups`` tells how many
+    partitions of like size there are: all tasks then share the work, each
+    partition being dealt over as many of them as there are to spare.
     """
+    if groups is None:
+        spread = df.hint("rebalance", *keys)
+    else:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        share = F.pmod(F.xxhash64(*df.columns), F.lit(max(1, tasks // max(1, groups))))
+        spread = df.repartition(tasks, *keys, share)
     (
-        df.hint("rebalance", *keys)
-        .write.mode("overwrite")
+        spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .parquet(root)

@@ -65,6 +65,10 @@ class RunSelection:
             return hour_span(stored, self.first, self.last)
         return self.keep(stored)
 
+    def size(self, status: DataFrame) -> int:
+        """How many runs a job with this status writes, at most."""
+        return len(set(self.runs)) if self.runs is not None else status.where("status = 'written'").count()
+
     @property
     def everything(self) -> bool:
         return self.runs is None and self.first is None and self.last is None
@@ -181,7 +185,7 @@ def average_stage(
     )
     means = select.keep(means_with_options(hist, previous, single_run))
     fresh = means.join(F.broadcast(status.where(F.col("status") == "written").select("run_time")), "run_time", "left_semi")
-    write_partitions(fresh.select(*MEANS_COLUMNS), output, ["run_time"])
+    write_partitions(fresh.select(*MEANS_COLUMNS), output, ["run_time"], groups=select.size(status))
     status = _keep_status(status, output)
     _log_status("average", status)
     if not read_back:
@@ -242,7 +246,7 @@ def enrich_stage(
     todo = status.where(F.col("status") == "written").select("run_time")
     todo_chosen = chosen.join(F.broadcast(todo), "run_time", "left_semi")
     enriched = enrich(means, todo_chosen, keyed_snapshot_values(files, snapshot_rows, versions), mean_runs)
-    write_partitions(enriched.select(*ENRICHED_COLUMNS), output, ["run_time"])
+    write_partitions(enriched.select(*ENRICHED_COLUMNS), output, ["run_time"], groups=select.size(status))
     status = _keep_status(status, output)
     _log_status("enrich", status)
     if not read_back:

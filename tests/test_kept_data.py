@@ -55,7 +55,9 @@ def test_large_run_is_written_by_several_tasks(spark, tmp_path):
         write_partitions(spark.range(200_000).selectExpr("1 AS run_time", "uuid() AS v"), str(tmp_path / "o"), ["run_time"])
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    assert len(list((tmp_path / "o" / "run_time=1").glob("*.parquet"))) > 1
+    write_partitions(spark.range(200).selectExpr("1 AS run_time", "id"), str(tmp_path / "one"), ["run_time"], groups=1)
+    for name in ("o", "one"):
+        assert len(list((tmp_path / name / "run_time=1").glob("*.parquet"))) > 1
 
 
 def test_version_without_data_fails_only_where_it_is_read(spark):
