@@ -59,11 +59,12 @@ class Words:
     bounds: np.ndarray
 
 
-def words_of(column: pa.Array) -> Words:
-    """Find and hash the words of each text, A-Z counting as a-z."""
+def words_of(column: pa.Array, is_word: np.ndarray = IS_WORD) -> Words:
+    """Find and hash the words of each text, A-Z counting as a-z; ``is_word``
+    tells for each byte whether it belongs to one."""
     data, at = text_bytes(column)
     n = len(data)
-    inside = IS_WORD[data]
+    inside = is_word[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
