@@ -38,20 +38,26 @@ LOWER[65:91] += 32
 #: `codes` has an int32 for each position: 0, or the place in `names` (from 1)
 #: of the phrase that starts there.
 RELATION = "block long, codes binary, names binary"
-WORDS = RELATION + ", found array<struct<id: long, n: long, word: string, lang: string>>"
-PHRASES = RELATION + ", found array<struct<id: long, n: long, left: long, right: long>>"
-
-
-def _block(number: int, codes: np.ndarray, names: np.ndarray, found: pa.Table) -> pa.RecordBatch:
-    rows = pa.StructArray.from_arrays([c.combine_chunks() for c in found.columns], found.column_names)
-    return pa.RecordBatch.from_pydict(
-        {
-            "block": pa.array([number], pa.int64()),
-            "codes": pa.array([codes.astype("<i4").tobytes()], pa.binary()),
-            "names": pa.array([names.astype("<i8").tobytes()], pa.binary()),
-            "found": pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
-        }
-    )
+#: For each name its count, its spelling (one line each) and its language's
+#: place in `langs`, which tells how many words each language has.
+WORDS = RELATION + ", counts binary, spelled string, lang binary, langs array<struct<lang: string, words: long>>"
+#: `found` describes the phrases that this block is the first to hold.
+FOUND = {"id": pa.int64(), "n": pa.int64(), "left": pa.int64(), "right": pa.int64(), "word": pa.string(), "lang": pa.string()}
+PHRASES = RELATION + ", found array<struct<id: long, n: long, left: long, right: long, word: string, lang: string>>"
+
+WORDS_SCHEMA = pa.schema(
+    [("block", pa.int64()), ("codes", pa.binary()), ("names", pa.binary()), ("counts", pa.binary()), ("spelled", pa.string()),
+     ("lang", pa.binary()), ("langs", pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())])))]
+)
+
+
+def _relation(number: int, codes: np.ndarray, names: np.ndarray, **found) -> pa.Table:
+    """One row of the :data:`PHRASES` schema."""
+    n = len(found["id"])
+    columns = [pa.array(found[c], t) if c in found else pa.nulls(n, t) for c, t in FOUND.items()]
+    rows = pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), pa.StructArray.from_arrays(columns, list(FOUND)))
+    blobs = [pa.array([a.astype(t).tobytes()], pa.binary()) for a, t in ((codes, "<i4"), (names, "<i8"))]
+    return pa.table([pa.array([number], pa.int64()), *blobs, rows], ["block", "codes", "names", "found"])
 
 
 def _dictionary(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,7 +93,7 @@ def _read(batch: pa.RecordBatch) -> tuple[pa.Table, np.ndarray]:
     spelled = pa.LargeStringArray.from_buffers(
         len(first), pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(LOWER[data[places]])
     )
-    return pa.table({"id": distinct, "word": spelled.cast(pa.string()), "lang": lang.take(pa.array(row[first])).cast(pa.string())}), line
+    return pa.table({"id": distinct, "word": spelled, "lang": lang.take(pa.array(row[first])).cast(pa.string())}), line
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
@@ -99,8 +105,16 @@ def _word_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterato
         codes, names, counts = _dictionary(np.concatenate([line for _, line in held]))
         known = pa.concat_tables([t for t, _ in held])
         ids, first = np.unique(known["id"].to_numpy(), return_index=True)
-        spelled = known.take(pa.array(first[np.searchsorted(ids, names)]))
-        return _block(number, codes, names, pa.table({"id": names, "n": counts, "word": spelled["word"], "lang": spelled["lang"]}))
+        known = known.take(pa.array(first[np.searchsorted(ids, names)]))
+        lang = known["lang"].combine_chunks().dictionary_encode("encode")
+        place = lang.indices.to_numpy().astype("<i4")
+        total = np.bincount(place, counts, len(lang.dictionary)).astype(int).tolist()
+        row = {
+            "block": number, "codes": codes.astype("<i4").tobytes(), "names": names.astype("<i8").tobytes(),
+            "counts": counts.astype("<i8").tobytes(), "spelled": "\n".join(known["word"].to_pylist()), "lang": place.tobytes(),
+            "langs": [{"lang": a, "words": n} for a, n in zip(lang.dictionary.to_pylist(), total)],
+        }
+        return pa.RecordBatch.from_pylist([row], WORDS_SCHEMA)
 
     for batch in batches:
         held.append(_read(batch))
@@ -125,58 +139,75 @@ def _adjacent(codes: bytes, names: bytes) -> tuple[int, np.ndarray, np.ndarray,
     return len(code), at, ids, left, right
 
 
+def _counts(number: int, ids: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    rows = pa.table({"block": np.full(len(ids), number), "id": ids, "n": counts.astype(np.int64)})
+    yield from rows.to_batches(max_chunksize=100_000)
+
+
+def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's counts of words."""
+    for batch in batches:
+        for number, names, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            yield from _counts(number, np.frombuffer(names, "<i8"), np.frombuffer(counts, "<i8"))
+
+
 def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each block's phrases of one more word: ``block, id, n``."""
+    """Each block's counts of phrases of one more word."""
     for batch in batches:
-        for number, codes, names in zip(*(batch.column(k).to_pylist() for k in range(3))):
-            ids, counts = np.unique(_adjacent(codes, names)[2], return_counts=True)
-            rows = pa.table({"block": np.full(len(ids), number), "id": ids, "n": counts.astype(np.int64)})
-            yield from rows.to_batches(max_chunksize=100_000)
+        for number, codes, names in zip(*(c.to_pylist() for c in batch.columns)):
+            yield from _counts(number, *np.unique(_adjacent(codes, names)[2], return_counts=True))
+
+
+def _own(frequent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases that a block is the first to hold, and their totals."""
+    own = frequent.filter(pa.compute.is_valid(frequent["total"]))
+    return own["id"].to_numpy(), own["total"].to_numpy()
 
 
 def _only_frequent(relation: pa.Table, frequent: pa.Table) -> pa.Table:
     """Take words that are not frequent out of a block's relation."""
-    code, name = (np.frombuffer(relation[c][0].as_py(), t) for c, t in (("codes", "<i4"), ("names", "<i8")))
-    kept = np.append(False, np.isin(name, frequent["id"].to_numpy()))
-    found = pa.table({c: pa.array([], pa.int64()) for c in ("id", "n", "left", "right")})
-    return pa.Table.from_batches([_block(relation["block"][0].as_py(), np.where(kept[code], code, 0), name, found)])
+    row = relation.to_pylist()[0]
+    code, name, lang = (np.frombuffer(row[c], t) for c, t in (("codes", "<i4"), ("names", "<i8"), ("lang", "<i4")))
+    kept = np.isin(name, frequent["id"].to_numpy())
+    new = np.append(0, np.where(kept, np.cumsum(kept), 0))
+    ids, totals = _own(frequent)
+    order = np.argsort(name)
+    where = order[np.searchsorted(name, ids, sorter=order)].tolist()
+    spelled, langs = row["spelled"].split("\n"), [x["lang"] for x in row["langs"]]
+    words = {"word": [spelled[k] for k in where], "lang": [langs[lang[k]] for k in where]}
+    return _relation(row["block"], new[code], name[kept], id=ids, n=totals, **words)
 
 
 def _extend(relation: pa.Table, frequent: pa.Table) -> pa.Table:
-    """A block's next relation, of its frequent phrases of one more word.
-
-    ``found`` describes the phrases that this block is the first to hold.
-    """
-    number = relation["block"][0].as_py()
-    size, at, ids, left, right = _adjacent(relation["codes"][0].as_py(), relation["names"][0].as_py())
+    """A block's next relation, of its frequent phrases of one more word."""
+    row = relation.to_pylist()[0]
+    size, at, ids, left, right = _adjacent(row["codes"], row["names"])
     kept = np.isin(ids, frequent["id"].to_numpy())
     at, ids, left, right = at[kept], ids[kept], left[kept], right[kept]
     line = np.zeros(size, np.int64)
     line[at] = ids
     codes, names, _ = _dictionary(line)
-    own = frequent.filter(pa.compute.equal(frequent["first"], number))
+    own, totals = _own(frequent)
     distinct, first = np.unique(ids, return_index=True)
-    where = first[np.searchsorted(distinct, own["id"].to_numpy())]
-    found = pa.table({"id": own["id"], "n": own["total"], "left": left[where], "right": right[where]})
-    return pa.Table.from_batches([_block(number, codes, names, found)])
+    where = first[np.searchsorted(distinct, own)]
+    return _relation(row["block"], codes, names, id=own, n=totals, left=left[where], right=right[where])
 
 
-def _frequent(counts: DataFrame, least: int) -> DataFrame:
-    """Rows of ``block, id, n`` whose phrase is frequent, with its ``total`` and
-    the ``first`` block that holds it.  A phrase has one row per block at most."""
-    same = Window.partitionBy("id")
-    rows = counts.select("block", "id", F.sum("n").over(same).alias("total"), F.min("block").over(same).alias("first"))
-    return rows.where(F.col("total") >= least)
-
+def _semi_join(relation: DataFrame, counts: DataFrame, least: int, step) -> DataFrame:
+    """Let each block go on with those of its phrases that are frequent.
 
-def _semi_join(relation: DataFrame, frequent: DataFrame, step) -> DataFrame:
-    """Hand each block its own frequent phrases."""
+    ``counts`` has one row per block and phrase.  The first block to hold a
+    frequent phrase gets its total, too.
+    """
+    same = Window.partitionBy("id")
+    sums = counts.select("block", "id", F.sum("n").over(same).alias("total"), F.min("block").over(same).alias("first"))
+    total = F.when(F.col("first") == F.col("block"), F.col("total")).alias("total")
+    frequent = sums.where(F.col("total") >= least).select("block", "id", total)
 
     def block(relation: pa.Table, frequent: pa.Table) -> pa.Table:
         return step(relation, frequent) if relation.num_rows and frequent.num_rows else pa.table([], pa.schema([]))
 
-    left = relation.select("block", "codes", "names").groupBy("block")
-    return left.cogroup(frequent.groupBy("block")).applyInArrow(block, PHRASES)
+    return relation.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(block, PHRASES)
 
 
 def frequent_phrases(
@@ -193,23 +224,21 @@ def frequent_phrases(
     texts = df.select(
         F.col(lang_col).cast("string").alias("lang"), F.xxhash64(F.col(lang_col).cast("string")).alias("salt"), F.coalesce(text_col, F.lit("")).alias("text")
     )
-    relation = stored(texts.mapInArrow(lambda batches: _word_blocks(batches, block_words), WORDS), "collocations/words")
-    words = relation.select("block", F.inline("found"))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
-    none = F.lit(None).cast("long")
-    level = words.groupBy("id").agg(F.sum("n").alias("n"), F.first("word").alias("phrase"), F.first("lang").alias("lang"))
-    level = level.where(F.col("n") >= least).select(
-        "lang", "id", "phrase", F.col("phrase").alias("last"), F.lit(1).alias("size"), "n", none.alias("left"), none.alias("right")
-    )
+    words = stored(texts.mapInArrow(lambda batches: _word_blocks(batches, block_words), WORDS), "collocations/words")
+    totals = words.select(F.inline("langs")).groupBy("lang").agg(F.sum("words").alias("words"))
+    totals = stored(totals, "collocations/totals")
+    counts = "block long, id long, n long"
+    single = words.select("block", "names", "counts").mapInArrow(_single, counts)
+    relation = stored(_semi_join(words.drop("counts"), single, least, _only_frequent), "collocations/relation", replaces=words)
+    word = F.col("word")
+    level = relation.select(F.inline("found")).select("lang", "id", word.alias("phrase"), word.alias("last"), F.lit(1).alias("size"), "n", "left", "right")
     levels = [stored(level, "collocations/phrases")]
-    relation = _semi_join(relation, _frequent(words, least), _only_frequent)
     for size in range(2, longest + 1):
-        relation = stored(relation, "collocations/relation")
-        counts = relation.select("block", "codes", "names").mapInArrow(_longer, "block long, id long, n long")
-        relation = stored(_semi_join(relation, _frequent(counts, least), _extend), "collocations/relation")
+        known = relation.select("block", "codes", "names")
+        relation = stored(_semi_join(known, known.mapInArrow(_longer, counts), least, _extend), "collocations/relation", replaces=relation)
         start = levels[-1].select("lang", F.col("id").alias("left"), "phrase")
         end = levels[-1].select(F.col("id").alias("right"), "last")
-        level = relation.select(F.inline("found")).join(start, "left").join(end, "right")
+        level = relation.select(F.inline("found")).drop("lang", "word").join(start, "left").join(end, "right")
         phrase = F.concat_ws(" ", "phrase", "last").alias("phrase")
         levels.append(stored(level.select("lang", "id", phrase, "last", F.lit(size).alias("size"), "n", "left", "right"), "collocations/phrases"))
     return reduce(DataFrame.unionByName, levels), totals

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,13 +52,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: The folder of each table that :func:`stored` wrote.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def stored(df: DataFrame, name: str, replaces: DataFrame | None = None) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Cuts the lineage at a table that outlives any executor, so that later
-    steps neither repeat nor lose the work.
+    steps neither repeat nor lose the work.  ``replaces`` is an earlier result
+    of this function that nothing reads from now on: its files are deleted.
     """
     spark = df.sparkSession
     path = work_folder(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    if replaces is not None:
+        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_folders.pop(replaces))
+        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+    out = spark.read.schema(df.schema).parquet(path)
+    _folders[out] = path
+    return out
