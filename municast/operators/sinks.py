@@ -3,16 +3,16 @@
 Every output (history, averages, enriched rows) is a Parquet folder
 partitioned by ``run_time`` (the history also by ``feed_id``).  A partition
 that exists is never rewritten: the first write wins.  Existing partitions
-are found from the data itself, removed from the frame with a broadcast
-anti-join (the list is bounded by the hours of the span), and only new
-partitions are written, with dynamic partition overwrite so a retried job
-replaces its own half-written partitions and nothing else.
+are found by listing folders, never by opening files, and removed from the
+frame with an anti-join; only new partitions are written, with dynamic
+partition overwrite so a retried job replaces its own half-written partitions
+and nothing else.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.types import StructType
@@ -85,6 +85,13 @@ def existing_folders(spark: SparkSession, paths: list[str]) -> list[str]:
     return found
 
 
+def folders_in(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly under ``root``; none if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in system.listStatus(path) if f.isDirectory()] if system.exists(path) else []
+
+
 def read_partitions(
     spark: SparkSession,
     root: str,
@@ -108,13 +115,22 @@ def read_partitions(
     return df
 
 
-def existing_partitions(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
-    """Distinct partition values already written under ``root`` (keys other
-    than ``run_time`` are read as text)."""
-    df = read_output(spark, root, text_keys=[k for k in keys if k != "run_time"])
-    if df is None:
+def _folder_value(path: Column, key: str) -> Column:
+    """The value of partition ``key`` in a file's path, with Spark's escapes undone."""
+    name = F.regexp_extract(path, f"/{key}=([^/]*)/", 1)
+    # In a folder name a plus is a plus; `url_decode` would make it a space.
+    return F.when(name != "__HIVE_DEFAULT_PARTITION__", F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
+
+
+def existing_partitions(spark: SparkSession, root: str | list[str], keys: list[str]) -> DataFrame | None:
+    """Distinct partition values already written under ``root``, or under some
+    of its folders; ``run_time`` is an integer, other keys are text.  Only paths
+    are listed; no file is opened."""
+    if isinstance(root, str) and not _exists(spark, root):
         return None
-    return df.select(*[F.col(k) for k in keys]).distinct()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(root)
+    values = [_folder_value(F.col("path"), k).cast("int" if k == "run_time" else "string").alias(k) for k in keys]
+    return files.select(*values).distinct()
 
 
 def new_partitions_only(df: DataFrame, existing: DataFrame | None, keys: list[str]) -> DataFrame:
@@ -122,10 +138,10 @@ def new_partitions_only(df: DataFrame, existing: DataFrame | None, keys: list[st
     if existing is None:
         return df
     typed = existing.select(*[F.col(k).cast(df.schema[k].dataType).alias(k) for k in keys])
-    return df.join(F.broadcast(typed), keys, "left_anti")
+    return df.join(typed, keys, "left_anti")
 
 
-def write_partitions(df: DataFrame, root: str, keys: list[str], groups: int | None = None) -> None:
+def write_partitions(df: DataFrame, root: str, keys: list[str], groups: int | None = None) -> dict[int, int]:
     """Write ``df`` under ``root`` partitioned by ``keys``, replacing only the
     partitions it holds.
 
@@ -133,19 +149,29 @@ def write_partitions(df: DataFrame, root: str, keys: list[str], groups: int | No
     and one that is too large for a task is split.  ``groups`` tells how many
     partitions of like size there are: all tasks then share the work, each
     partition being dealt over as many of them as there are to spare.
+
+    Returns the number of rows written per run, counted while they are written;
+    only where ``groups`` is given.
     """
+    counted = Observation()
     if groups is None:
         spread = df.hint("rebalance", *keys)
     else:
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         share = F.pmod(F.xxhash64(*df.columns), F.lit(max(1, tasks // max(1, groups))))
-        spread = df.repartition(tasks, *keys, share)
+        # With a bar for every run, the histogram is a count per run.
+        bars = F.histogram_numeric("run_time", F.lit(max(2, groups + 1))).alias("runs")
+        spread = df.repartition(tasks, *keys, share).observe(counted, bars)
     (
         spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .parquet(root)
     )
+    rows: dict[int, int] = {}
+    for bar in (counted.get["runs"] or []) if groups is not None else []:
+        rows[int(bar["x"])] = rows.get(int(bar["x"]), 0) + int(bar["y"])
+    return rows
 
 
 def write_once(spark: SparkSession, df: DataFrame, root: str, keys: list[str]) -> DataFrame:

@@ -17,6 +17,11 @@ def payload_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_payloads")
 
 
+def regional_payload_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed payloads of several feeds per run (``regional_payloads``)."""
+    return read_table(spark, folder, "regional_payloads")
+
+
 def snapshot_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The snapshot root's listing and CSV lines (``snapshot_files``, ``snapshot_rows``)."""
     return read_table(spark, folder, "snapshot_files"), read_table(spark, folder, "snapshot_rows")

@@ -7,19 +7,21 @@ partitioned by ``run_time`` and reports per run one of ``written``,
 ``exists``, ``no_input`` or ``no_snapshot``.
 
 Only the run-level status (bounded by the hours asked for) is collected to
-the driver, to log it; the rows themselves stay distributed.
+the driver; the rows themselves stay distributed.  Every status is stored
+beside the output, with the number of rows counted while they were written.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from municast.functions.hours import shift_run
+from municast.functions.hours import run_range, shift_run
 from municast.operators.availability import hour_span
 from municast.operators.enrich import ENRICHED_COLUMNS, enrich
 from municast.operators.observations import run_list
@@ -32,6 +34,8 @@ log = logging.getLogger(__name__)
 
 MEANS_SCHEMA = "esmun string, avg_tmax double, avg_tmin double, run_time int"
 ENRICHED_SCHEMA = "esmun string, Value bigint, avg_tmax double, avg_tmin double, run_time int"
+# One row per hour that a stage was asked for; ingest has one per feed, too.
+STATUS_SCHEMA = "run_time int, stage string, feed_id string, status string, n_rows bigint, reason string"
 
 
 @dataclass
@@ -65,9 +69,13 @@ class RunSelection:
             return hour_span(stored, self.first, self.last)
         return self.keep(stored)
 
-    def size(self, status: DataFrame) -> int:
-        """How many runs a job with this status writes, at most."""
-        return len(set(self.runs)) if self.runs is not None else status.where("status = 'written'").count()
+    def hours_of(self, feeds: DataFrame) -> DataFrame | None:
+        """Every selected hour for each of ``feeds``; ``None`` without both bounds."""
+        if self.runs is None and (self.first is None or self.last is None):
+            return None
+        runs = self.runs if self.runs is not None else run_range(self.first, self.last)
+        hours = F.split(F.lit(",".join(str(r) for r in sorted(set(runs)))), ",").cast("array<int>")
+        return feeds.select("feed_id", F.explode(hours).alias("run_time"))
 
     @property
     def everything(self) -> bool:
@@ -134,24 +142,35 @@ def _flag(df: DataFrame, marks: DataFrame | None, name: str) -> DataFrame:
 
 
 def run_statuses(spark: SparkSession, output: str) -> DataFrame:
-    """What each job did per run it was asked for: ``run_time, stage, status``."""
-    found = read_output(spark, f"{output}/_status", "run_time int, stage string, status string")
-    return found.drop("job") if found is not None else spark.createDataFrame([], "run_time int, stage string, status string")
+    """What each job did per run that it was asked for."""
+    found = read_output(spark, f"{output}/_status", STATUS_SCHEMA)
+    return found.drop("job") if found is not None else spark.createDataFrame([], STATUS_SCHEMA)
 
 
-def _keep_status(status: DataFrame, output: str) -> DataFrame:
+def keep_status(status: DataFrame, output: str) -> DataFrame:
     """Store a job's statuses beside its output, in a folder that readers of
     the output skip."""
     path = f"{output}/_status/job={uuid.uuid4().hex}"
     status.coalesce(1).write.parquet(path)
-    return status.sparkSession.read.schema(status.schema).parquet(path)
+    return status.sparkSession.read.schema(STATUS_SCHEMA).parquet(path)
 
 
-def _log_status(stage: str, status: DataFrame) -> None:
-    if not log.isEnabledFor(logging.INFO):
-        return
-    counts = {r["status"]: r["n"] for r in status.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    log.info("%s stage: %s", stage, counts)
+def _report(spark: SparkSession, stage: str, outcome: dict[int, str], n_rows: dict[int, int], output: str) -> DataFrame:
+    """Store and log what a stage did with each run."""
+    rows = [
+        (run, stage, "", status, n_rows.get(run, 0) if status == "written" else None, None) for run, status in outcome.items()
+    ]
+    log.info("%s stage: %s", stage, Counter(outcome.values()))
+    return keep_status(spark.createDataFrame(rows, STATUS_SCHEMA), output)
+
+
+def _runs(spark: SparkSession, outcome: dict[int, str]) -> DataFrame:
+    """The runs to write."""
+    return spark.createDataFrame([(run,) for run, status in sorted(outcome.items()) if status == "written"], "run_time int")
+
+
+def _outcome(status: DataFrame) -> dict[int, str]:
+    return {r["run_time"]: r["status"] for r in status.select("run_time", "status").collect()}
 
 
 def average_stage(
@@ -176,26 +195,25 @@ def average_stage(
     existing = _existing(spark, output, done, select)
 
     targets = select.requested(run_list(history))
-    status = _flag(targets, existing, "exists")
-    status = _flag(status, select.keep(run_list(hist)), "has_input")
-    status = status.select(
-        "run_time",
-        F.lit("average").alias("stage"),
-        F.when(F.col("exists"), "exists").when(~F.col("has_input"), "no_input").otherwise("written").alias("status"),
-    )
-    means = select.keep(means_with_options(hist, previous, single_run))
-    fresh = means.join(F.broadcast(status.where(F.col("status") == "written").select("run_time")), "run_time", "left_semi")
-    write_partitions(fresh.select(*MEANS_COLUMNS), output, ["run_time"], groups=select.size(status))
-    status = _keep_status(status, output)
-    _log_status("average", status)
+    flags = _flag(targets, existing, "exists")
+    flags = _flag(flags, select.keep(run_list(hist)), "has_input")
+    status = F.when(F.col("exists"), "exists").when(~F.col("has_input"), "no_input").otherwise("written")
+    outcome = _outcome(flags.withColumn("status", status))
+    todo = _runs(spark, outcome)
+    fresh = means_with_options(hist, previous, single_run).join(F.broadcast(todo), "run_time", "left_semi").select(*MEANS_COLUMNS)
+    written = write_partitions(fresh, output, ["run_time"], groups=Counter(outcome.values())["written"])
+    status = _report(spark, "average", outcome, written, output)
     if not read_back:
-        return StageResult(fresh.select(*MEANS_COLUMNS), status, output)
-    written = status.where(F.col("status") == "written").select("run_time")
-    rows = read_output(spark, output, MEANS_SCHEMA)
+        return StageResult(fresh, status, output)
+    return StageResult(_written(spark, output, MEANS_SCHEMA, todo).select(*MEANS_COLUMNS), status, output)
+
+
+def _written(spark: SparkSession, output: str, schema: str, runs: DataFrame) -> DataFrame:
+    """The rows of some runs of an output."""
+    rows = read_output(spark, output, schema)
     if rows is None:
-        rows = spark.createDataFrame([], MEANS_SCHEMA)
-    rows = rows.join(F.broadcast(written), "run_time", "left_semi").select(*MEANS_COLUMNS)
-    return StageResult(rows, status, output)
+        rows = spark.createDataFrame([], schema)
+    return rows.join(F.broadcast(runs), "run_time", "left_semi")
 
 
 def enrich_stage(
@@ -231,28 +249,20 @@ def enrich_stage(
     else:
         means = select.keep(averages.select(*MEANS_COLUMNS))
         mean_runs = means.select("run_time").distinct()
-    chosen = choose_versions(targets, versions, floor, to_read=True)
-    status = _flag(chosen, existing, "exists")
-    status = _flag(status, mean_runs, "has_input")
-    status = status.select(
-        "run_time",
-        F.lit("enrich").alias("stage"),
+    flags = _flag(choose_versions(targets, versions, floor, to_read=True), existing, "exists")
+    flags = _flag(flags, mean_runs, "has_input")
+    status = (
         F.when(F.col("exists"), "exists")
         .when(~F.col("has_input"), "no_input")
         .when(F.col("snapshot_date").isNull(), "no_snapshot")
         .otherwise("written")
-        .alias("status"),
     )
-    todo = status.where(F.col("status") == "written").select("run_time")
-    todo_chosen = chosen.join(F.broadcast(todo), "run_time", "left_semi")
-    enriched = enrich(means, todo_chosen, keyed_snapshot_values(files, snapshot_rows, versions), mean_runs)
-    write_partitions(enriched.select(*ENRICHED_COLUMNS), output, ["run_time"], groups=select.size(status))
-    status = _keep_status(status, output)
-    _log_status("enrich", status)
+    outcome = _outcome(flags.withColumn("status", status))
+    todo = _runs(spark, outcome)
+    chosen = choose_versions(todo, versions, floor, to_read=True)
+    enriched = enrich(means, chosen, keyed_snapshot_values(files, snapshot_rows, versions), todo).select(*ENRICHED_COLUMNS)
+    written = write_partitions(enriched, output, ["run_time"], groups=Counter(outcome.values())["written"])
+    status = _report(spark, "enrich", outcome, written, output)
     if not read_back:
-        return StageResult(enriched.select(*ENRICHED_COLUMNS), status, output)
-    rows = read_output(spark, output, ENRICHED_SCHEMA)
-    if rows is None:
-        rows = spark.createDataFrame([], ENRICHED_SCHEMA)
-    rows = rows.join(F.broadcast(todo), "run_time", "left_semi").select(*ENRICHED_COLUMNS)
-    return StageResult(rows, status, output)
+        return StageResult(enriched, status, output)
+    return StageResult(_written(spark, output, ENRICHED_SCHEMA, todo).select(*ENRICHED_COLUMNS), status, output)

@@ -7,13 +7,16 @@ binary column, so one Arrow-batched pandas UDF decompresses each body and
 checks it strictly (one complete gzip stream, UTF-8 JSON text, an array of
 one or more objects).  Everything after that is JVM-side: ``from_json`` into
 ``array<map<string,string>>`` keeps every field as text and field names as
-delivered, and the records explode into rows.
+delivered, and the records explode into rows.  Numbers reach Spark as text, so
+their digits stay as delivered, however many.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import sys
+import uuid
 import zlib
 
 import pandas as pd
@@ -40,6 +43,7 @@ INSPECTION_SCHEMA = T.StructType(
     [
         T.StructField("reason", T.StringType()),
         T.StructField("n_records", T.LongType()),
+        T.StructField("fields", T.ArrayType(T.StringType())),
         T.StructField("text", T.StringType()),
     ]
 )
@@ -47,68 +51,93 @@ INSPECTION_SCHEMA = T.StructType(
 DEEPEST = 500
 RECORDS_TYPE = "array<map<string,string>>"
 PAYLOAD_KEYS = ["payload_id", "feed_id", "run_time"]
+# Holds the fields that can't be columns of their own.
+OTHER_FIELDS = "other_fields"
+# Starts the text of a number while a payload is rewritten.
+NUMBER_MARK = f"number-{uuid.uuid4().hex}:"
 
 # The UDF below runs in Python workers, which need not have this package
 # installed: ship this module's functions to them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def inspect_body(body: bytes | None) -> tuple[str | None, int | None, str | None]:
-    """Check one body: ``(reason, n_records, text)``; reason is None when usable."""
+def inspect_body(body: bytes | None) -> tuple[str | None, int | None, list[str] | None, str | None]:
+    """Check one body: ``(reason, n_records, fields, text)``; reason is None when usable."""
+
+    def rejected(reason: str) -> tuple:
+        return reason, None, None, None
+
     if body is None or len(body) == 0:
-        return REASON_EMPTY_BODY, None, None
+        return rejected(REASON_EMPTY_BODY)
     inflater = zlib.decompressobj(wbits=31)
     try:
         raw = inflater.decompress(bytes(body))
     except zlib.error:
-        return REASON_NOT_GZIP, None, None
+        return rejected(REASON_NOT_GZIP)
     if not inflater.eof:
-        return REASON_TRUNCATED_GZIP, None, None
+        return rejected(REASON_TRUNCATED_GZIP)
     if inflater.unused_data:
-        return REASON_TRAILING_BYTES, None, None
+        return rejected(REASON_TRAILING_BYTES)
     try:
         text = raw.decode("utf-8")
     except UnicodeDecodeError:
-        return REASON_NOT_UTF8, None, None
+        return rejected(REASON_NOT_UTF8)
+    numbers = []
+
+    def number(digits: str) -> str:
+        numbers.append(True)
+        return NUMBER_MARK + digits
+
+    def no_number(name: str) -> None:
+        raise ValueError(f"{name} is not JSON")
+
     try:
-        value = json.loads(text)
+        value = json.loads(text, parse_int=number, parse_float=number, parse_constant=no_number)
     except (ValueError, RecursionError):  # nested too deeply to parse counts as invalid
-        return REASON_INVALID_JSON, None, None
+        return rejected(REASON_INVALID_JSON)
     if not isinstance(value, list):
-        return REASON_NOT_ARRAY, None, None
+        return rejected(REASON_NOT_ARRAY)
     if not value:
-        return REASON_EMPTY_ARRAY, None, None
+        return rejected(REASON_EMPTY_ARRAY)
     if not all(isinstance(rec, dict) for rec in value):
-        return REASON_NON_OBJECT, None, None
+        return rejected(REASON_NON_OBJECT)
     # A flat feed closes one bracket per record and one at the end.
-    if text.count("]") + text.count("}") - len(value) > DEEPEST:
+    if numbers or text.count("]") + text.count("}") - len(value) > DEEPEST:
         text = _flat(value)
-    return None, len(value), text
+    return None, len(value), sorted(set().union(*value)), text
 
 
 def _flat(records: list[dict]) -> str:
-    """The records with nested values as JSON text, which is how they are
-    stored anyway: ``from_json`` gives up on records nested very deeply."""
+    """The records with every value as the text that it is stored as.
+
+    Nested values become JSON text: ``from_json`` gives up on records nested
+    very deeply, and changes or refuses some numbers.
+    """
     compact = lambda v: json.dumps(v, ensure_ascii=False, separators=(",", ":"))
-    return compact([{k: compact(v) if isinstance(v, (dict, list)) else v for k, v in r.items()} for r in records])
-
-
-@F.pandas_udf(INSPECTION_SCHEMA)
-def inspect_bodies(bodies: pd.Series) -> pd.DataFrame:
-    """Vectorised wrapper of :func:`inspect_body` over an Arrow batch."""
-    reasons, counts, texts = [], [], []
-    for body in bodies:
-        reason, n, text = inspect_body(body)
-        reasons.append(reason)
-        counts.append(n)
-        texts.append(text)
-    return pd.DataFrame(
-        {"reason": reasons, "n_records": pd.array(counts, dtype="Int64"), "text": texts}
-    )
+    digits = re.compile(f'"{NUMBER_MARK}([^"]*)"')
+
+    def stored(v):
+        if isinstance(v, (dict, list)):
+            return digits.sub(r"\1", compact(v))
+        return v.removeprefix(NUMBER_MARK) if isinstance(v, str) else v
+
+    return compact([{k: stored(v) for k, v in r.items()} for r in records])
+
+
+def _inspect(bodies: pd.Series) -> pd.DataFrame:
+    """:func:`inspect_body` over an Arrow batch."""
+    found = pd.DataFrame([inspect_body(b) for b in bodies], columns=INSPECTION_SCHEMA.names, dtype=object)
+    return found.astype({"n_records": "Int64"})
+
+
+# Declared as not deterministic, so that Spark never copies the call, for
+# instance into a filter, and decompresses each body once.
+inspect_bodies = F.pandas_udf(_inspect, INSPECTION_SCHEMA).asNondeterministic()
 
 
 def gate_payloads(payloads: DataFrame) -> DataFrame:
-    """Every payload with ``accepted, reason, n_records`` and, if accepted, ``text``.
+    """Every payload with ``accepted, reason, n_records`` and, if accepted, the
+    ``fields`` of its records and their ``text``.
 
     A failed HTTP status rejects a payload before its body is looked at.
     """
@@ -121,6 +150,7 @@ def gate_payloads(payloads: DataFrame) -> DataFrame:
         usable.alias("accepted"),
         reason.alias("reason"),
         F.when(usable, F.col("_inspection.n_records")).alias("n_records"),
+        F.when(usable, F.col("_inspection.fields")).alias("fields"),
         F.when(usable, F.col("_inspection.text")).alias("text"),
     )
 
@@ -130,20 +160,13 @@ def parse_records(text: Column | str) -> Column:
     return F.from_json(F.col(text) if isinstance(text, str) else text, RECORDS_TYPE)
 
 
-def record_fields(records: Column) -> Column:
-    """Distinct field names across an array of records."""
-    return F.array_distinct(F.flatten(F.transform(records, lambda r: F.map_keys(r))))
+def payload_fields(payloads: DataFrame) -> list[str]:
+    """Names found in ``fields`` of any row, and all known feed fields.
 
-
-def discover_fields(records: DataFrame, column: str = "rec", always: list[str] | None = None) -> list[str]:
-    """Field names found in any record, feed fields first in feed order.
-
-    ``always`` names fields to include even when no record carries them (the
-    feed's known fields), so an empty result keeps the history's columns.
     Only the distinct names reach the driver: the schema of the feed.
     """
-    names = {r[0] for r in records.select(F.explode(F.map_keys(column))).distinct().collect()}
-    return order_fields(names | set(always or []))
+    names = {r[0] for r in payloads.select(F.explode("fields")).distinct().collect()}
+    return order_fields(names | set(FEED_FIELDS))
 
 
 def order_fields(names: set[str] | list[str]) -> list[str]:
@@ -160,7 +183,27 @@ def explode_records(gated: DataFrame, keys: list[str] | None = None) -> DataFram
     return accepted.select(*keys, F.explode(parse_records("text")).alias("rec"))
 
 
-def records_to_columns(records: DataFrame, keys: list[str], fields: list[str] | None = None) -> DataFrame:
-    """Turn each record map into text columns, one per field (null if absent)."""
-    fields = fields if fields is not None else discover_fields(records, always=FEED_FIELDS)
-    return records.select(*keys, *[F.col("rec").getItem(f).alias(f) for f in fields])
+def split_fields(fields: list[str], keys: list[str]) -> tuple[list[str], list[str]]:
+    """Fields that become columns beside ``keys``, and those that can't.
+
+    Spark tells columns apart by more than case.  Of names that differ only by
+    case, a known feed field has the column, else the first by name.
+    """
+    taken, columns, others = {OTHER_FIELDS, ""} | {k.lower() for k in keys}, [], []
+    for name in order_fields(fields):
+        (others if name.lower() in taken else columns).append(name)
+        taken.add(name.lower())
+    return columns, others
+
+
+def records_to_columns(records: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
+    """Turn each record map into text columns, one per field (null if absent).
+
+    Fields that can't be columns are kept in a map, ``other_fields``, which
+    only a result with such fields has.
+    """
+    columns, others = split_fields(fields, keys)
+    found = [F.col("rec").getItem(f).alias(f) for f in columns]
+    if others:
+        found.append(F.map_filter("rec", lambda name, _: name.isin(others)).alias(OTHER_FIELDS))
+    return records.select(*keys, *found)

@@ -1,11 +1,11 @@
 """The continuous hourly job: payloads stream into the history, and the
 means and enriched rows of every run they touch are brought up to date.
 
-Per micro-batch: ingest (write-once per feed-run), then recompute the runs
-the new feed-runs can change (their hours and the hour after each) from the
-stored history plus everything ingested, replacing those runs' partitions of
-the averages and the enriched output.  Late payloads therefore also refresh
-the following hour, which the hour-by-hour job never revisits.
+Per micro-batch: ingest (write-once per feed-run), then compute again the runs
+that the stored feed-runs change, their hours and the hour after each, and
+replace those runs' partitions of the averages and the enriched output.  Late
+payloads therefore also refresh the following hour, which the hour-by-hour job
+never revisits.  A payload that stores nothing changes no hour.
 """
 
 from __future__ import annotations
@@ -16,13 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from municast.functions.hours import shift_run
-from municast.operators.enrich import ENRICHED_COLUMNS, enrich
-from municast.operators.observations import run_list
-from municast.operators.snapshots import DEFAULT_FLOOR, choose_versions, keyed_snapshot_values
-from municast.operators.windows import MEANS_COLUMNS, two_hour_means
-from municast.operators.sinks import read_partitions
-from municast.streaming.averages import replace_partitions
+from municast.operators.ingest import ingested_history
+from municast.operators.snapshots import DEFAULT_FLOOR
+from municast.plans.revisions import Snapshots, needed_for, revise_runs, with_next
 from municast.streaming.ingest import PayloadIngest
 
 
@@ -33,39 +29,19 @@ class HourlyChain:
     ingest: PayloadIngest
     averages: str
     current: str
-    files: DataFrame
-    snapshot_rows: DataFrame
-    versions: list[tuple[str, bool]]
-    floor: str = DEFAULT_FLOOR
+    snapshots: Snapshots
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.ingest.spark
-        self.ingest(batch, batch_id)
-        # Hours of this batch's payloads: a short list bounded by the batch.
-        hours = sorted({r["run_time"] for r in batch.select("run_time").distinct().collect()})
+        hours = with_next(self.ingest(batch, batch_id))
         if not hours:
             return
-        targets = sorted(set(hours) | {shift_run(h, 1) for h in hours})
-        needed = sorted(set(targets) | {shift_run(t, -1) for t in targets})
-        history = self.ingest.stored
-        if history is not None:
-            history = history.where(F.col("run_time").isin(needed))
-        written = read_partitions(spark, self.ingest.output, "run_time", needed, text_keys=["feed_id"])
-        if written is not None:
-            history = written if history is None else history.unionByName(written, allowMissingColumns=True)
-        if history is None:
-            return
-        runs = spark.createDataFrame([(t,) for t in targets], "run_time int")
-        means = two_hour_means(history, runs=runs).select(*MEANS_COLUMNS).persist()
-        try:
-            replace_partitions(means, self.averages)
-            chosen = choose_versions(
-                run_list(history).join(F.broadcast(runs), "run_time", "left_semi"), self.versions, self.floor, to_read=True
-            )
-            keyed = keyed_snapshot_values(self.files, self.snapshot_rows, self.versions)
-            replace_partitions(enrich(means, chosen, keyed).select(*ENRICHED_COLUMNS), self.current)
-        finally:
-            means.unpersist()
+        needed = needed_for(hours)
+        history = ingested_history(spark, self.ingest.output, needed)
+        if self.ingest.stored is not None:
+            stored = self.ingest.stored.where(F.col("run_time").isin(needed))
+            history = stored.unionByName(history, allowMissingColumns=True)
+        revise_runs(spark, history, hours, self.averages, self.current, self.snapshots)
 
 
 def start_hourly_chain(
@@ -78,14 +54,13 @@ def start_hourly_chain(
     snapshot_rows: DataFrame,
     versions: list[tuple[str, bool]],
     stored: DataFrame | None = None,
-    fields: list[str] | None = None,
     floor: str = DEFAULT_FLOOR,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the continuous hourly job over a payload stream."""
     spark: SparkSession = payloads.sparkSession
-    ingest = PayloadIngest(spark, history_output, stored, tuple(fields) if fields else None)
-    handler = HourlyChain(ingest, averages, current, files, snapshot_rows, versions, floor)
+    ingest = PayloadIngest(spark, history_output, stored)
+    handler = HourlyChain(ingest, averages, current, Snapshots(files, snapshot_rows, versions, floor))
     writer = payloads.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()

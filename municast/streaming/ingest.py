@@ -22,10 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from municast.operators.ingest import ingest_rows, load_metrics, stored_feed_runs, take_first_payloads
-from municast.operators.sinks import read_output, read_partitions, write_partitions
-from municast.sources.history import FEED_FIELDS
-from municast.sources.payloads import gate_payloads, order_fields
+from municast.operators.ingest import (
+    METRICS_COLUMNS,
+    ingested_history,
+    store_feed_runs,
+    stored_feed_runs,
+    stored_metrics,
+    take_first_payloads,
+)
+from municast.operators.sinks import existing_folders, existing_partitions
+from municast.sources.payloads import gate_payloads
 
 GATE_COLUMNS = ["payload_id", "feed_id", "run_time", "accepted", "reason", "n_records"]
 
@@ -34,24 +40,17 @@ GATE_COLUMNS = ["payload_id", "feed_id", "run_time", "accepted", "reason", "n_re
 class PayloadIngest:
     """``foreachBatch`` handler that appends new feed-runs to ``output``.
 
-    ``stored`` is the history already stored elsewhere (may be ``None``);
-    ``fields`` are the record fields written as columns; by default each batch
-    writes all that its own records have.
+    ``stored`` is the history already stored elsewhere (may be ``None``).
     """
 
     spark: SparkSession
     output: str
     stored: DataFrame | None = None
-    fields: tuple[str, ...] | None = None
 
     @property
     def rejected_root(self) -> str:
         return f"{self.output}/_rejected"
 
-    @property
-    def metrics_root(self) -> str:
-        return f"{self.output}/_metrics"
-
     def known_feed_runs(self, hours: list[int]) -> DataFrame | None:
         """Feed-runs of the batch's hours already stored or written.
 
@@ -59,15 +58,16 @@ class PayloadIngest:
         stored history and explicit folders of the output, so a batch never
         scans the whole history.
         """
-        found = read_partitions(self.spark, self.output, "run_time", hours, text_keys=["feed_id"])
-        if found is not None:
-            found = found.select("feed_id", F.col("run_time").cast("int").alias("run_time")).distinct()
+        folders = existing_folders(self.spark, [f"{self.output}/run_time={h}" for h in hours])
+        found = existing_partitions(self.spark, folders, ["feed_id", "run_time"]) if folders else None
         if self.stored is None:
             return found
         base = stored_feed_runs(self.stored.where(F.col("run_time").isin(hours)))
         return base if found is None else base.unionByName(found)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int) -> list[int]:
+        """Ingest one batch; returns the hours in which it stored feed-runs, also
+        when a first attempt at the batch stored some of them."""
         gated = gate_payloads(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejected = gated.where(~F.col("accepted")).select(*GATE_COLUMNS, "url", "fetched_at")
@@ -78,19 +78,13 @@ class PayloadIngest:
             hours = sorted(r["run_time"] for r in gated.select("run_time").distinct().collect())
             taken = take_first_payloads(gated, self.known_feed_runs(hours)).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                # Metrics go first and write-once per feed-run: a replay after a
-                # stop during the history write still finds every metric.
-                metrics = load_metrics(taken)
-                recorded = read_partitions(self.spark, self.metrics_root, "run_time", hours, text_keys=["feed_id"])
-                if recorded is not None:
-                    recorded = recorded.select("feed_id", F.col("run_time").cast("int").alias("run_time"))
-                    metrics = metrics.join(recorded, ["feed_id", "run_time"], "left_anti")
-                write_partitions(metrics, self.metrics_root, ["run_time", "feed_id"])
-                write_partitions(ingest_rows(taken, list(self.fields) if self.fields else None), self.output, ["run_time", "feed_id"])
+                store_feed_runs(taken, self.output, str(batch_id))
             finally:
                 taken.unpersist()
         finally:
             gated.unpersist()
+        own = stored_metrics(self.spark, self.output, hours).where(F.col("batch") == str(batch_id))
+        return sorted(r["run_time"] for r in own.select("run_time").distinct().collect())
 
 
 def start_payload_ingest(
@@ -98,7 +92,6 @@ def start_payload_ingest(
     output: str,
     checkpoint: str,
     stored: DataFrame | None = None,
-    fields: list[str] | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start ingesting a payload stream into the history folder ``output``.
@@ -106,29 +99,18 @@ def start_payload_ingest(
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
     what is available and stop).
     """
-    handler = PayloadIngest(payloads.sparkSession, output, stored, tuple(fields) if fields else None)
+    handler = PayloadIngest(payloads.sparkSession, output, stored)
     writer = payloads.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
-def ingested_rows(spark: SparkSession, output: str, fields: list[str] | None = None) -> DataFrame:
-    """The history rows a streaming ingest wrote: ``run_time, feed_id`` and
-    ``fields``, by default every field that any batch wrote."""
-    if not fields:
-        found = read_output(spark, output)
-        fields = order_fields({*FEED_FIELDS, *(found.columns if found is not None else ())} - {"run_time", "feed_id"})
-    schema = ", ".join([f"`{f}` string" for f in fields] + ["run_time int", "feed_id string"])
-    df = read_output(spark, output, schema)
-    if df is None:
-        df = spark.createDataFrame([], schema)
-    return df.select("run_time", "feed_id", *fields)
+def ingested_rows(spark: SparkSession, output: str) -> DataFrame:
+    """The history rows a streaming ingest wrote: ``run_time, feed_id`` and every
+    field that any batch wrote."""
+    return ingested_history(spark, output)
 
 
 def ingest_metrics(spark: SparkSession, output: str) -> DataFrame:
     """Load metrics recorded by a streaming ingest, one row per written feed-run."""
-    schema = "payload_id bigint, n_rows bigint, n_columns int, run_time int, feed_id string"
-    df = read_output(spark, f"{output}/_metrics", schema)
-    if df is None:
-        df = spark.createDataFrame([], schema)
-    return df.select("feed_id", "run_time", "payload_id", "n_rows", "n_columns")
+    return stored_metrics(spark, output).select(*METRICS_COLUMNS)

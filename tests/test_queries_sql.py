@@ -12,6 +12,7 @@ from municast.plans import exports as X
 from municast.plans import ingest as I
 from municast.plans import pipeline as P
 from municast.plans import reports as R
+from municast.plans.forecasts import FORECAST_REVISIONS_SQL, forecast_revisions
 
 CASES = [
     (A.clean_observations_query, A.CLEAN_OBSERVATIONS_SQL),
@@ -43,6 +44,7 @@ CASES = [
     (R.output_runs_audit, R.OUTPUT_RUNS_AUDIT_SQL),
     (R.stage_status_report, R.STAGE_STATUS_SQL),
     (I.late_payload_report, I.LATE_PAYLOAD_SQL),
+    (forecast_revisions, FORECAST_REVISIONS_SQL),
     (P.average_one_run, P.ONE_RUN_MEANS_SQL),
     (P.enrich_one_run, P.ONE_RUN_ENRICHED_SQL),
     (P.resume_averages_after_stop, P.RESUMED_MEANS_SQL),
