@@ -35,6 +35,9 @@ ENDS_PIECE[list(PIECE_ENDS)] = 1
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+#: Texts read at once, which bounds the memory for their characters' places.
+TEXTS = 200
+
 #: `codes` has an int32 for each position: 0, or the place in `names` (from 1)
 #: of the phrase that starts there.
 RELATION = "block long, codes binary, names binary"
@@ -116,7 +119,7 @@ def _word_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterato
         }
         return pa.RecordBatch.from_pylist([row], WORDS_SCHEMA)
 
-    for batch in batches:
+    for batch in (b.slice(k, TEXTS) for b in batches for k in range(0, b.num_rows, TEXTS)):
         held.append(_read(batch))
         if sum(len(line) for _, line in held) >= block_words:
             yield full()
@@ -193,12 +196,14 @@ def _extend(relation: pa.Table, frequent: pa.Table) -> pa.Table:
     return _relation(row["block"], codes, names, id=own, n=totals, left=left[where], right=right[where])
 
 
-def _semi_join(relation: DataFrame, counts: DataFrame, least: int, step) -> DataFrame:
+def _semi_join(relation: DataFrame, counts: DataFrame, least: int, blocks: int, step) -> DataFrame:
     """Let each block go on with those of its phrases that are frequent.
 
-    ``counts`` has one row per block and phrase.  The first block to hold a
-    frequent phrase gets its total, too.
+    ``counts`` has one row per block and phrase.  They are summed up in as many
+    parts as there are ``blocks``, so a part is no larger than a block.  The
+    first block to hold a frequent phrase gets its total, too.
     """
+    counts = counts.repartition(max(1, blocks), "id")
     same = Window.partitionBy("id")
     sums = counts.select("block", "id", F.sum("n").over(same).alias("total"), F.min("block").over(same).alias("first"))
     total = F.when(F.col("first") == F.col("block"), F.col("total")).alias("total")
@@ -227,15 +232,15 @@ def frequent_phrases(
     words = stored(texts.mapInArrow(lambda batches: _word_blocks(batches, block_words), WORDS), "collocations/words")
     totals = words.select(F.inline("langs")).groupBy("lang").agg(F.sum("words").alias("words"))
     totals = stored(totals, "collocations/totals")
-    counts = "block long, id long, n long"
+    counts, blocks = "block long, id long, n long", words.count()
     single = words.select("block", "names", "counts").mapInArrow(_single, counts)
-    relation = stored(_semi_join(words.drop("counts"), single, least, _only_frequent), "collocations/relation", replaces=words)
+    relation = stored(_semi_join(words.drop("counts"), single, least, blocks, _only_frequent), "collocations/relation", replaces=words)
     word = F.col("word")
     level = relation.select(F.inline("found")).select("lang", "id", word.alias("phrase"), word.alias("last"), F.lit(1).alias("size"), "n", "left", "right")
     levels = [stored(level, "collocations/phrases")]
     for size in range(2, longest + 1):
         known = relation.select("block", "codes", "names")
-        relation = stored(_semi_join(known, known.mapInArrow(_longer, counts), least, _extend), "collocations/relation", replaces=relation)
+        relation = stored(_semi_join(known, known.mapInArrow(_longer, counts), least, blocks, _extend), "collocations/relation", replaces=relation)
         start = levels[-1].select("lang", F.col("id").alias("left"), "phrase")
         end = levels[-1].select(F.col("id").alias("right"), "last")
         level = relation.select(F.inline("found")).drop("lang", "word").join(start, "left").join(end, "right")
