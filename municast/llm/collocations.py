@@ -216,7 +216,7 @@ def _semi_join(relation: DataFrame, counts: DataFrame, least: int, blocks: int,
 
 
 def frequent_phrases(
-    df: DataFrame, lang_col: str, text_col: str, least: int = 100, longest: int = 5, block_words: int = 1 << 20
+    df: DataFrame, lang_col: str, text_col: str, least: int = 100, longest: int = 5, block_words: int = 1 << 19
 ) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``least`` times or more
     in their language, and the number of words per language.
