@@ -56,6 +56,8 @@ WORDS_SCHEMA = pa.schema(
 
 def _relation(number: int, codes: np.ndarray, names: np.ndarray, **found) -> pa.Table:
     """One row of the :data:`PHRASES` schema."""
+    # A worker serves many blocks, and would keep the memory of the largest.
+    pa.default_memory_pool().release_unused()
     n = len(found["id"])
     columns = [pa.array(found[c], t) if c in found else pa.nulls(n, t) for c, t in FOUND.items()]
     rows = pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), pa.StructArray.from_arrays(columns, list(FOUND)))
@@ -124,6 +126,7 @@ def _word_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterato
         if sum(len(line) for _, line in held) >= block_words:
             yield full()
             held, number = [], number + 1
+            pa.default_memory_pool().release_unused()
     if any(len(line) for _, line in held):
         yield full()
 
@@ -216,7 +219,7 @@ def _semi_join(relation: DataFrame, counts: DataFrame, least: int, blocks: int,
 
 
 def frequent_phrases(
-    df: DataFrame, lang_col: str, text_col: str, least: int = 100, longest: int = 5, block_words: int = 1 << 19
+    df: DataFrame, lang_col: str, text_col: str, least: int = 100, longest: int = 5, block_words: int = 1 << 20
 ) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``least`` times or more
     in their language, and the number of words per language.
