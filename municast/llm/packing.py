@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from municast.llm.text import documents, stored
-from municast.llm.vocabulary import fast_encoding, vocabulary_path
+from municast.llm.vocabulary import encode, vocabulary_path
 
 WIDTH = 1024
 OPEN_WINDOWS = 32
@@ -106,13 +106,12 @@ def pack_documents(df: DataFrame, id_col: str, text_col: str, path: str, width:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = fast_encoding(path).encode_to_numpy
         first = TaskContext.get().partitionId() << 33
 
         def pieces() -> Iterator[Piece]:
             for batch in batches:
                 for doc, text in zip(batch.column(0), batch.column(1)):
-                    ids = np.append(encode(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(encode(text.as_py() or "", path), end_id).astype("<u4")
                     yield doc.as_py(), 0, ids, len(ids)
 
         rows: list[tuple] = []

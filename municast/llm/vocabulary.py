@@ -8,10 +8,14 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+from tokenizers import Tokenizer
 
 #: How byte-level BPE cuts a text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Characters from which on a text may hold a run too long for tiktoken.
+LONG = 400_000
+
 
 def vocabulary_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one that the environment
@@ -64,3 +68,23 @@ def fast_encoding(path: str):
     v = load(path)
     ranks = {t: i for i, t in v.tokens.items() if i not in v.special.values()}
     return tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=v.special)
+
+
+@lru_cache(maxsize=2)
+def patient_encoding(path: str) -> Tokenizer:
+    """The same vocabulary for tokenizers, which takes runs of any length."""
+    out = Tokenizer.from_file(path)
+    out.no_truncation()
+    out.no_padding()
+    return out
+
+
+def encode(text: str, path: str) -> np.ndarray:
+    """Token ids of ``text``.  Strings of special tokens become their ids.
+
+    tiktoken refuses a run of about a million spaces, so that texts of
+    :data:`LONG` characters and more go to the slower library.
+    """
+    if len(text) < LONG:
+        return fast_encoding(path).encode_to_numpy(text, allowed_special="all")
+    return np.array(patient_encoding(path).encode(text, add_special_tokens=False).ids, np.uint32)

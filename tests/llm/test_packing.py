@@ -42,6 +42,12 @@ def test_every_token_once(spark):
     assert check(packing.pack_documents(df, "doc_id", "text", vocabulary_path(), width=64).collect(), texts, 64) <= 1
 
 
+def test_very_long_runs(spark):
+    texts = {1: "a" + " " * 2_000_000 + "b", 2: "short", 3: "<|endoftext|>x" * 40_000, 4: "ab" * 600_000}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert check(packing.pack_documents(df, "doc_id", "text", vocabulary_path()).collect(), texts, 1024) <= 1
+
+
 def test_null_and_repeated_identifiers(spark):
     df = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b")], "doc_id long, text string")
     rows = packing.pack_documents(df, "doc_id", "text", vocabulary_path()).collect()
