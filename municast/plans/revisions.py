@@ -73,7 +73,7 @@ def latest_resent(gated: DataFrame, stored: DataFrame) -> DataFrame:
     """Per stored feed-run, the accepted payload fetched last (ties: greatest
     ``payload_id``), if any."""
     accepted = gated.where("accepted").join(stored, FEED_RUN, "left_semi")
-    payload = F.struct("payload_id", "fetched_at", "n_records", "fields", "text")
+    payload = F.struct("payload_id", "fetched_at", "n_records", "fields", "packed")
     last = accepted.groupBy(*FEED_RUN).agg(F.max_by(payload, F.struct("fetched_at", "payload_id")).alias("p"))
     return last.select(*FEED_RUN, "p.*")
 

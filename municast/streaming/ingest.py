@@ -68,7 +68,7 @@ class PayloadIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> list[int]:
         """Ingest one batch; returns the hours in which it stored feed-runs, also
         when a first attempt at the batch stored some of them."""
-        gated = gate_payloads(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        gated = gate_payloads(batch).drop("text").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejected = gated.where(~F.col("accepted")).select(*GATE_COLUMNS, "url", "fetched_at")
             rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(

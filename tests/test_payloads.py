@@ -3,6 +3,7 @@
 import gzip
 import json
 import os
+import tracemalloc
 import zlib
 from datetime import datetime, timedelta
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from conftest import data_root, duck
 from municast.operators.ingest import load_metrics, take_first_payloads
 from municast.plans import ingest as I
-from municast.sources.payloads import gate_payloads, inspect_body
+from municast.sources.payloads import examine_body, gate_payloads, inspect_body, record_arrays
 
 
 def brute_gate(body, status):
@@ -55,6 +56,19 @@ def test_inspect_body_edge_cases():
     assert inspect_body(gzip.compress(b"[null]"))[0] == "non_object_record"
 
 
+def test_memory_does_not_grow_with_the_records_of_a_body():
+    # Records made up for this test.
+    peaks = []
+    for n in (200_000, 600_000):
+        body = gzip.compress(b"[" + b", ".join([b'{"ides": "1", "tmax": "30"}'] * n) + b"]", 1)
+        tracemalloc.start()
+        assert examine_body(body) == (None, n, ["ides", "tmax"], False)
+        assert sum(len(json.loads(a)) for a in record_arrays(body, False)) == n
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_made_up_payloads_flatten(spark):
     # Payloads made up for this test, including a repeated record, JSON null,
     # an extra field and a failed status.
