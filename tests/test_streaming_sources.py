@@ -56,6 +56,17 @@ def test_stream_means_equal_batch(spark, folder, scratch_dir):
     assert same_rows(got, rows_of(two_hour_means(history)))
 
 
+def test_stream_means_keep_sums_instead_of_rows(spark, scratch_dir):
+    """The state has one row per run, key and batch, however many rows arrive,
+    and an hour without any key still has means of the hour before."""
+    rows = [(2022060100, "a", "1", "1", str(t), "1") for t in range(50)] + [(2022060101, "a", None, "1", "9", "9")]
+    landing, sums, means = (os.path.join(scratch_dir, name) for name in ("obs", "sums", "means"))
+    land(spark.createDataFrame(rows, "run_time int, feed_id string, ides string, idmun string, tmax string, tmin string"), landing, 1)
+    start_means(observation_stream(spark, landing), sums, means, os.path.join(scratch_dir, "ck")).awaitTermination()
+    assert spark.read.parquet(sums).count() == 2
+    assert sorted(map(tuple, maintained_means(spark, means).collect())) == [(2022060100, "1-1", 24.5, 1.0), (2022060101, "1-1", 24.5, 1.0)]
+
+
 def test_stream_ingest_with_restart_equals_batch(spark, folder, scratch_dir):
     landing = os.path.join(scratch_dir, "payloads")
     land(payload_table(spark, folder), landing, 6, ["fetched_at", "payload_id"])
